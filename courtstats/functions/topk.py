@@ -1,0 +1,29 @@
+"""Top-k with ties inside groups that can grow with the data.
+
+A rank over a whole gender-season would put every row of that season in one task. Ranking first
+inside small sub-groups keeps every row that can reach the top k (a row's rank inside a sub-group
+is never larger than its rank in the whole group), so the final rank runs over at most
+k rows per sub-group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k_with_ties(df: DataFrame, group: list[str], order: Column, k: int,
+                    subgroup: list[str] | None = None, rank_name: str = "rank") -> DataFrame:
+    """Rows whose rank (1 + rows of the group strictly ahead by ``order``) is at most ``k``.
+
+    ``subgroup`` columns (for example the team) split each group for the first pass; by default a
+    hash of all columns splits it into 1024 parts.
+    """
+    if subgroup:
+        sub = [F.col(c) for c in subgroup]
+    else:
+        sub = [F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(1024))]
+    local = Window.partitionBy(*[F.col(g) for g in group], *sub).orderBy(order)
+    survivors = df.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= k).drop("_local")
+    final = Window.partitionBy(*group).orderBy(order)
+    return survivors.withColumn(rank_name, F.rank().over(final)).where(F.col(rank_name) <= k)
