@@ -22,13 +22,17 @@ def own_copies(team_games: DataFrame) -> DataFrame:
 
 
 def team_game_log(team_games: DataFrame) -> DataFrame:
-    """Each covered team's games in date order with result, game number and running record."""
+    """Each covered team's games in date order with result, game number and running record.
+
+    Games are ordered by calendar date, then Time and opponent (missing values last); points break
+    any remaining tie so game numbers are reproducible.
+    """
     own = own_copies(team_games)
     result = (F.when(F.col("PTS") > F.col("opp_PTS"), "W")
               .when(F.col("PTS") < F.col("opp_PTS"), "L").otherwise("T"))
     w = Window.partitionBy(*TEAM_SEASON).orderBy(
         game_date(F.col("Date")).asc_nulls_last(), F.col("Time").asc_nulls_last(),
-        F.col("opp_Team").asc_nulls_last())
+        F.col("opp_Team").asc_nulls_last(), "PTS", "opp_PTS")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     logged = own.select(*TEAM_SEASON, "Date", "Time", "opp_Team", "PTS", "opp_PTS", result.alias("result"))
     return logged.select(
