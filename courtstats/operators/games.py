@@ -59,6 +59,7 @@ def pair_opponents(totals: DataFrame, pair_keys: list[str] | None = None) -> Dat
         *[F.col(f"l.{s}") for s in STATS],
         F.col("r.opp_Team"),
         *[F.col(f"r.opp_{s}") for s in STATS],
+        *[F.col(f"l.{k}") for k in (pair_keys or []) if k not in TEAM_GAMES_COLUMNS],
     )
 
 
@@ -72,18 +73,16 @@ def team_games(box_lines: DataFrame, pair_keys: list[str] | None = None) -> Data
     return pair_opponents(team_totals(box_lines), pair_keys).select(*TEAM_GAMES_COLUMNS)
 
 
-def plays(play_lines: DataFrame) -> DataFrame:
-    """Cleaned play-by-play: no substitutions, game clock and scores derived, repeats merged.
+def derive_plays(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Play lines without substitutions, with game clock, scores and home margin derived.
 
-    ``Seconds_Left`` counts down over regulation (overtime restarts near 0). Scores come from the
-    ``away-home`` Score text; unreadable parts give NULL. Identical plays of one game copy, such as
-    two missed free throws at one clock reading, merge into one row.
+    No delivery rule and no de-duplication: callers decide which lines count. ``keep`` names extra
+    input columns to carry along (such as the delivery of a streamed line).
     """
-    lines = current_lines(play_lines)
     kept = lines.where(F.col("Action").isNotNull() & ~F.col("Action").isin(*SUBSTITUTIONS))
     kept = with_path_fields(kept)
     away, home = score_parts(F.col("Score"))
-    derived = kept.select(
+    return kept.select(
         "Gender", "Year", "Division", "Date", "Time", "Score", "Team", "Player", "Status", "Action",
         "Shot_Clock",
         seconds_left(F.col("Period"), F.col("TimeLeft")).alias("Seconds_Left"),
@@ -91,8 +90,19 @@ def plays(play_lines: DataFrame) -> DataFrame:
         home.alias("Home_Score"),
         (home - away).alias("Home_Margin"),
         "File_Team",
+        *(keep or []),
     )
-    return derived.distinct()
+
+
+def plays(play_lines: DataFrame) -> DataFrame:
+    """Cleaned play-by-play: no substitutions, game clock and scores derived, repeats merged.
+
+    Uses each file's latest delivery. ``Seconds_Left`` counts down over regulation (overtime
+    restarts near 0). Scores come from the ``away-home`` Score text; unreadable parts give NULL.
+    Identical plays of one game copy, such as two missed free throws at one clock reading, merge
+    into one row.
+    """
+    return derive_plays(current_lines(play_lines)).distinct()
 
 
 def score_file_lines(score_lines: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def shot_cells(plays: DataFrame, complete_cells_only: bool = True) -> DataFrame:
     )
 
 
-def _pps_totals(cells: DataFrame, key: str) -> DataFrame:
+def pps_totals(cells: DataFrame, key: str) -> DataFrame:
     return cells.groupBy(key).agg(
         F.sum("count_made").alias("total_made"),
         F.sum("attempts").alias("total_attempts"),
@@ -51,12 +51,12 @@ def _pps_totals(cells: DataFrame, key: str) -> DataFrame:
 
 def pps_by_action(plays: DataFrame, complete_cells_only: bool = True) -> DataFrame:
     """Points per shot for each shot type, over the kept (Action, Shot_Clock) cells."""
-    return _pps_totals(shot_cells(plays, complete_cells_only), "Action")
+    return pps_totals(shot_cells(plays, complete_cells_only), "Action")
 
 
 def pps_by_shot_clock(plays: DataFrame, complete_cells_only: bool = True) -> DataFrame:
     """Points per shot for each shot-clock second, ordered by Shot_Clock."""
-    return _pps_totals(shot_cells(plays, complete_cells_only), "Shot_Clock").orderBy("Shot_Clock")
+    return pps_totals(shot_cells(plays, complete_cells_only), "Shot_Clock").orderBy("Shot_Clock")
 
 
 def _shots(plays: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from courtstats.operators import (
     strength,
 )
 from courtstats.operators.model import win_probability_model
+from courtstats.plans import refresh, upsert
 from courtstats.session import scratch_path
 from courtstats.sources.lines import read_line_table
 
@@ -275,3 +276,37 @@ def run_win_probability_model(spark: SparkSession, tables_dir: str, test_year: s
                                  run_team_season_stats(spark, tables_dir), run_home_away(spark, tables_dir),
                                  year=None, ordered=False)
     return win_probability_model(rows, test_year, model_path=scratch_path(spark, "win_model"))
+
+
+# Merges, compaction and the full refresh -------------------------------------------------------
+
+def run_team_games_upsert(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Merge box score files into a new team_games table over ``runs`` rising cutoffs, then rerun the last."""
+    lines = _box(spark, tables_dir)
+    table = scratch_path(spark, "team_games_table")
+    cutoffs = upsert.arrival_cutoffs(lines, runs)
+    for cutoff in cutoffs + cutoffs[-1:]:
+        result = upsert.team_games_upsert(spark, lines, table, cutoff)
+    return result
+
+
+def run_plays_upsert(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Merge play files into a new plays table over ``runs`` rising cutoffs, then rerun the last."""
+    lines = _play(spark, tables_dir)
+    table = scratch_path(spark, "plays_table")
+    cutoffs = upsert.arrival_cutoffs(lines, runs)
+    for cutoff in cutoffs + cutoffs[-1:]:
+        result = upsert.plays_upsert(spark, lines, table, cutoff)
+    return result
+
+
+def run_play_files_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact the play files into a table partitioned by Gender and Year, and read it back."""
+    path = scratch_path(spark, "plays_compact")
+    refresh.compact_play_files(_play(spark, tables_dir), path)
+    return refresh.read_compacted_plays(spark, path)
+
+
+def run_season_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every cleaned table and report; one row per output with its row count."""
+    return refresh.season_refresh(spark, tables_dir, scratch_path(spark, "season"))
