@@ -23,16 +23,23 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 def current_lines(lines: DataFrame) -> DataFrame:
     """Keep each file's latest delivery, with every (source_file, arrived_at, line_no) once.
 
-    One hash shuffle on ``source_file``: the window and the de-duplication share it, and later
-    per-file windows (line order within a file) reuse it. A file is one game's file, so no
-    partition key can grow with the data.
+    One hash shuffle on ``source_file`` and one sort inside it: a single window over each file,
+    ordered by delivery and line, yields both the file's latest arrival and the previous row's
+    (arrival, line), so copies are dropped as repeats of the row before. Later per-file windows
+    (line order within a file) reuse the partitioning. A file is one game's file, so no partition
+    key can grow with the data.
     """
-    latest = F.max("arrived_at").over(Window.partitionBy("source_file"))
+    ordered = Window.partitionBy("source_file").orderBy("arrived_at", "line_no")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = lines.select(
+        "*",
+        F.max("arrived_at").over(whole).alias("_latest"),
+        F.lag(F.struct("arrived_at", "line_no")).over(ordered).alias("_prev"),
+    )
+    is_copy = (F.col("_prev.arrived_at") == F.col("arrived_at")) & F.col("_prev.line_no").eqNullSafe(F.col("line_no"))
     return (
-        lines.withColumn("_latest", latest)
-        .where(F.col("arrived_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(LINE_META)
+        marked.where((F.col("arrived_at") == F.col("_latest")) & ~F.coalesce(is_copy, F.lit(False)))
+        .drop("_latest", "_prev")
     )
 
 
