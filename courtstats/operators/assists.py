@@ -2,16 +2,16 @@
 
 A match pairs a shot row (two jumpers, layup or dunk, any Status) with every ``Assist`` row of the
 same Date, Seconds_Left, Division, Gender, Team and File_Team. Matching is many-to-many, so a miss
-in the same second is credited too. Rather than emit every (shot, assist) pair, both sides are
-counted per match key first and the counts multiplied: the same totals with one small join of
-aggregates.
+in the same second is credited too. A match key holds one team's plays at one clock second, so
+a window over it is small: it carries the key's assists onto its shots in the same pass that
+reads the plays, with no self-join of the plays table.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtstats.session import share_package_path
@@ -21,25 +21,12 @@ MATCH_KEY = ["Date", "Seconds_Left", "Division", "Gender", "Team", "File_Team"]
 PAIR_KEY = ["Gender", "Division", "Year", "Team", "ScoringPlayer", "AssistingPlayer"]
 
 
-def _keyed(df: DataFrame) -> DataFrame:
+def _key_present() -> Column:
     cond = None
     for k in MATCH_KEY:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
-    return df.where(cond)
-
-
-def assist_counts(plays: DataFrame, by_player: bool = False) -> DataFrame:
-    """Assist rows per match key (and assisting player)."""
-    extra = [F.col("Player").alias("AssistingPlayer")] if by_player else []
-    assists = _keyed(plays.where(F.col("Action") == ASSIST))
-    return assists.groupBy(*MATCH_KEY, *extra).agg(F.count(F.lit(1)).alias("n_assists"))
-
-
-def shot_counts(plays: DataFrame, by: list) -> DataFrame:
-    """Assistable shot rows per match key and the extra grouping columns."""
-    shots = _keyed(plays.where(F.col("Action").isin(*ASSISTABLE_ACTIONS)))
-    return shots.groupBy(*MATCH_KEY, *by).agg(F.count(F.lit(1)).alias("n_shots"))
+    return cond
 
 
 def assists_by_action(plays: DataFrame) -> DataFrame:
@@ -48,38 +35,48 @@ def assists_by_action(plays: DataFrame) -> DataFrame:
     ``count_made``/``count_missed`` are kept only for actions with both above 0. ``TotalAssists``
     counts matches; ``PercentAssisted`` = TotalAssists / count_made (0 when count_made is 0) and can
     exceed 1.
+
+    One pass: a window over each match key (one team's plays at one clock second) counts its
+    assists onto every row, and a single aggregate per action sums made, missed and matches.
     """
-    counts = plays.groupBy("Action").agg(
-        F.count_if(F.col("Status") == MADE).alias("count_made"),
-        F.count_if(F.col("Status") == MISSED).alias("count_missed"),
-    ).where((F.col("count_made") > 0) & (F.col("count_missed") > 0))
-    matched = (
-        shot_counts(plays, ["Action"]).join(assist_counts(plays), MATCH_KEY)
-        .groupBy("Action")
-        .agg(F.sum(F.col("n_shots") * F.col("n_assists")).alias("TotalAssists"))
+    per_key = Window.partitionBy(*MATCH_KEY)
+    assists_here = F.count_if(F.col("Action") == ASSIST).over(per_key)
+    credited = F.when(F.col("Action").isin(*ASSISTABLE_ACTIONS) & _key_present(), assists_here).otherwise(0)
+    counts = plays.select("Action", "Status", credited.alias("_matches")).groupBy("Action").agg(
+        F.count_if(F.col("Status") == MADE).alias("_made"),
+        F.count_if(F.col("Status") == MISSED).alias("_missed"),
+        F.sum("_matches").cast("long").alias("TotalAssists"),
     )
-    both = counts.join(matched, "Action", "full")
-    made = F.coalesce(F.col("count_made"), F.lit(0))
-    missed = F.coalesce(F.col("count_missed"), F.lit(0))
-    total = F.coalesce(F.col("TotalAssists"), F.lit(0)).cast("long")
-    return both.select(
+    complete = (F.col("_made") > 0) & (F.col("_missed") > 0)
+    made = F.when(complete, F.col("_made")).otherwise(F.lit(0)).cast("long")
+    missed = F.when(complete, F.col("_missed")).otherwise(F.lit(0)).cast("long")
+    kept = counts.where(complete | (F.col("TotalAssists") > 0))
+    return kept.select(
         "Action",
         missed.alias("count_missed"),
         made.alias("count_made"),
         (made + missed).alias("attempts"),
-        total.alias("TotalAssists"),
-        F.coalesce(F.try_divide(total.cast("double"), made.cast("double")), F.lit(0.0)).alias("PercentAssisted"),
+        "TotalAssists",
+        F.coalesce(F.try_divide(F.col("TotalAssists").cast("double"), made.cast("double")), F.lit(0.0))
+        .alias("PercentAssisted"),
     )
 
 
 def assist_pairs(plays: DataFrame) -> DataFrame:
-    """Matches per Gender, Division, Year (the shot's), Team, scorer and passer."""
-    shots = shot_counts(plays, ["Year", F.col("Player").alias("ScoringPlayer")])
-    assists = assist_counts(plays, by_player=True)
-    joined = shots.join(assists, MATCH_KEY)
-    return joined.groupBy(*PAIR_KEY).agg(
-        F.sum(F.col("n_shots") * F.col("n_assists")).cast("long").alias("TotalAssists")
-    )
+    """Matches per Gender, Division, Year (the shot's), Team, scorer and passer.
+
+    A window over each match key gathers its assisting players (a handful at one clock second)
+    onto the key's shot rows; each shot then yields one row per assist row of its key.
+    """
+    per_key = Window.partitionBy(*MATCH_KEY)
+    passers = F.collect_list(F.when(F.col("Action") == ASSIST, F.struct(F.col("Player").alias("p")))).over(per_key)
+    shots = plays.select("Gender", "Division", "Year", "Team", "Action", "Player",
+                         _key_present().alias("_keyed"), passers.alias("_passers"))
+    shots = shots.where(F.col("Action").isin(*ASSISTABLE_ACTIONS) & F.col("_keyed"))
+    matched = shots.select("Gender", "Division", "Year", "Team", F.col("Player").alias("ScoringPlayer"),
+                           F.explode("_passers").alias("_a"))
+    return matched.groupBy(*PAIR_KEY[:4], "ScoringPlayer", F.col("_a.p").alias("AssistingPlayer")).agg(
+        F.count(F.lit(1)).alias("TotalAssists"))
 
 
 def assists_by_player(plays: DataFrame, more_than: int = 50) -> DataFrame:
