@@ -6,6 +6,7 @@ import pytest
 
 from courtstats.operators import (
     assists_sql,
+    features_sql,
     gameflow_sql,
     games_sql,
     players_sql,
@@ -17,7 +18,7 @@ from courtstats.operators import (
 from courtstats.plans import jobs
 from compare import assert_same_rows
 
-SQL_MODULES = [games_sql, ratings_sql, shots_sql, assists_sql, schedule_sql, players_sql, gameflow_sql, quality_sql]
+SQL_MODULES = [features_sql, games_sql, ratings_sql, shots_sql, assists_sql, schedule_sql, players_sql, gameflow_sql, quality_sql]
 
 
 def _cases():
