@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtstats.session import ensure_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, group: list[str], src: str, dst: str,
                          max_iterations: int = 100) -> DataFrame:
@@ -19,6 +21,7 @@ def connected_components(edges: DataFrame, group: list[str], src: str, dst: str,
     label seen; the lineage is cut with a reliable checkpoint every round, and the loop stops when
     no label changed (one count per round reaches the driver).
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(*group, F.col(dst).alias("a"), F.col(src).alias("b"))
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()

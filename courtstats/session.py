@@ -59,12 +59,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     Raises when no checkpoint folder is set: a machine-local temporary folder would be lost with
     its executor on a cluster.
     """
+    root = ensure_checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, also set as the context's folder for ``DataFrame.checkpoint``."""
     root = checkpoint_root(spark)
     if not root:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a shared folder for intermediate data")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return root
 
 
 def share_package_path(spark: SparkSession) -> None:
