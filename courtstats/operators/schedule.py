@@ -13,7 +13,6 @@ from courtstats.functions.dates import game_date
 from courtstats.operators.ratings import possessions
 
 TEAM_SEASON = ["Gender", "Year", "Division", "Team"]
-GAME_COLUMNS = ["Gender", "Year", "Date", "Time", "team_a", "team_b", "a_pts", "b_pts"]
 
 
 def own_copies(team_games: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtstats.schemas import LINE_META
 
 LINE_TABLES = ("box_lines", "play_lines", "score_lines")
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB runner."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
