@@ -13,29 +13,29 @@ from pyspark.sql import functions as F
 from courtstats.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, group: list[str], src: str, dst: str,
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, group: list[str], src: str, dst: str) -> DataFrame:
     """Label every node of ``edges`` with the least node name of its component within ``group``.
 
-    Returns ``group + ['node', 'component']``. Each round joins labels to edges and keeps the least
-    label seen; the lineage is cut with a reliable checkpoint every round, and the loop stops when
-    no label changed (one count per round reaches the driver).
+    Returns ``group + ['node', 'component']``. Each round offers every node the least label among its
+    neighbours and then the label of its label, so long chains shrink by half; the loop ends when no label
+    changes. The lineage is cut with a reliable checkpoint every round, and one count per round reaches
+    the driver.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(*group, F.col(dst).alias("a"), F.col(src).alias("b"))
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
-    labels = both.select(*group, F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
+    labels = both.groupBy(*group, F.col("a").alias("node")).agg(
+        F.least("node", F.min("b")).alias("component")).checkpoint()
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "a"), group + ["a"]).groupBy(
             *group, F.col("b").alias("node")).agg(F.min("component").alias("_offer"))
-        updated = labels.join(offers, group + ["node"], "left").select(
-            *group, "node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
+        nearer = labels.join(offers, group + ["node"]).select(
+            *group, "node", F.col("component").alias("_old"), F.least("component", "_offer").alias("component"))
+        roots = labels.select(*group, F.col("node").alias("component"), F.col("component").alias("_root"))
+        updated = nearer.join(roots, group + ["component"]).select(
+            *group, "node", F.least("component", "_root").alias("component"), "_old").checkpoint()
+        changed = updated.where(F.col("component") < F.col("_old")).count()
+        labels = updated.drop("_old")
         if changed == 0:
-            break
-    return labels
+            return labels
