@@ -27,43 +27,49 @@ from pyspark.sql import functions as F
 
 from courtstats.functions.graph import connected_components
 from courtstats.llm.license_scan import LOWER, UPPER
-from courtstats.llm.word_pieces import WORDS_KEPT
 from courtstats.session import ensure_checkpoint_dir, scratch_path
 
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 GROUP_SETS = 256  # sets in one block of a large component, and about as many in a group of small ones
 FREQUENT = 64  # a segment that so many sets share needs a second one to tie them
 SIZE_STEP = 1.5  # sets whose sizes are within this factor are cut into the same number of segments
+WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+BASE = np.uint64(0xD1342543DE82EF95)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 
 
 class Shingler:
-    """Sets of word shingles as sorted 64-bit hashes."""
+    """Sets of word shingles as sorted 64-bit hashes.
+
+    A word's hash is a polynomial of random values of its bytes; running sums of a whole text give all words'
+    hashes at once.
+    """
 
     def __init__(self, size: int):
         self.size = size
-        self.known = WordHashes()
+        values = np.random.default_rng(1).integers(0, 2 ** 64, 256, "u8")
+        self.values = values[np.frombuffer(LOWER_CASE, "u1")]
+        self.powers = self.inverse = np.ones(1, "u8")
 
     def __call__(self, text: str) -> np.ndarray:
-        words = text.encode().translate(LOWER_CASE).split()  # at space, tab, line feed, \x0B, \x0C and return
-        if not words:
+        data = np.frombuffer(text.encode(), "u1")
+        inside = np.concatenate([[False], ~WHITE_SPACE[data], [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        if not len(starts):
             return np.empty(0, "u8")
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        hashes = np.fromiter(map(self.known.__getitem__, words), "u8", len(words))
-        size = min(self.size, len(words))
-        total = np.full(len(words) - size + 1, size, "u8")
+        while len(self.powers) < len(data):  # the known powers, times the next one, are as many again
+            self.powers = np.concatenate([self.powers, self.powers * (self.powers[-1:] * BASE)])
+            self.inverse = np.concatenate([self.inverse, self.inverse * (self.inverse[-1:] * BASE_INVERSE)])
+        sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(self.values[data] * self.powers[:len(data)], dtype="u8")])
+        hashes = mixed((sums[ends] - sums[starts]) * self.inverse[starts])
+        size = min(self.size, len(hashes))
+        total = np.full(len(hashes) - size + 1, size, "u8")
         for k in range(size):
-            total = mixed(total ^ hashes[k:len(hashes) - size + 1 + k])
-        return np.unique(total)
+            total = (total ^ hashes[k:len(hashes) - size + 1 + k]) * MIX + np.uint64(k)
+        total = np.sort(mixed(total))
+        return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
