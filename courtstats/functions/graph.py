@@ -7,35 +7,40 @@ instead of per gender-season, which would grow with the number of leagues.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstats.session import ensure_checkpoint_dir
+from courtstats.session import written
+
+
+JUMP_EVERY = 4  # rounds; between jumps labels move one link a round, which settles most graphs
 
 
 def connected_components(edges: DataFrame, group: list[str], src: str, dst: str) -> DataFrame:
     """Label every node of ``edges`` with the least node name of its component within ``group``.
 
     Returns ``group + ['node', 'component']``. Each round offers every node the least label among its
-    neighbours and then the label of its label, so long chains shrink by half; the loop ends when no label
-    changes. The lineage is cut with a reliable checkpoint every round, and one count per round reaches
-    the driver.
+    neighbours; every few rounds nodes also take the label of the node that labels them, which halves long
+    chains. The loop ends when no label changes. Each round's labels are written to the shared folder, so a
+    lost executor costs one round, and one count per round reaches the driver.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(*group, F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
-    labels = both.groupBy(*group, F.col("a").alias("node")).agg(
-        F.least("node", F.min("b")).alias("component")).checkpoint()
-    while True:
-        offers = both.join(labels.withColumnRenamed("node", "a"), group + ["a"]).groupBy(
-            *group, F.col("b").alias("node")).agg(F.min("component").alias("_offer"))
-        nearer = labels.join(offers, group + ["node"]).select(
-            *group, "node", F.col("component").alias("_old"), F.least("component", "_offer").alias("component"))
-        roots = labels.select(*group, F.col("node").alias("component"), F.col("component").alias("_root"))
-        updated = nearer.join(roots, group + ["component"]).select(
-            *group, "node", F.least("component", "_root").alias("component"), "_old").checkpoint()
-        changed = updated.where(F.col("component") < F.col("_old")).count()
+    ends = edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    both = written(ends.select(*group, "a", F.explode(F.array(
+        F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y")),
+        F.struct(F.col("a").alias("x"), F.col("a").alias("y")), F.struct(F.col("b").alias("x"), F.col("b").alias("y")),
+    )).alias("e")).select(*group, F.col("e.x").alias("a"), F.col("e.y").alias("b")).distinct(), "links")
+    labels = written(both.groupBy(*group, F.col("b").alias("node")).agg(F.min("a").alias("component")), "labels")
+    for number in count(1):
+        old = F.max(F.when(F.col("a") == F.col("b"), F.col("component")))  # every node is its own neighbour too
+        updated = both.join(labels.withColumnRenamed("node", "a"), group + ["a"]).groupBy(
+            *group, F.col("b").alias("node")).agg(F.min("component").alias("component"), old.alias("_old"))
+        if number % JUMP_EVERY == 0:
+            roots = labels.select(*group, F.col("node").alias("component"), F.col("component").alias("_root"))
+            updated = updated.join(roots, group + ["component"]).select(
+                *group, "node", F.least("component", "_root").alias("component"), "_old")
+        updated = written(updated, "labels")
         labels = updated.drop("_old")
-        if changed == 0:
+        if updated.where(F.col("component") < F.col("_old")).isEmpty():
             return labels
