@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from courtstats.functions.graph import connected_components
 from courtstats.llm.license_scan import LOWER, UPPER
-from courtstats.session import ensure_checkpoint_dir, scratch_path
+from courtstats.session import written
 
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 GROUP_SETS = 256  # sets in one block of a large component, and about as many in a group of small ones
@@ -175,8 +175,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     included. Null and empty texts link with nothing. Rows with null ids take part and get the least id of their
     component, null if there is none. Repeated rows give a row each; other columns are ignored.
     """
-    spark, similarity = docs.sparkSession, Fraction(percent, 100)
-    ensure_checkpoint_dir(spark)
+    similarity = Fraction(percent, 100)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64(text)).alias("row_key"), text.alias("text"))
 
@@ -189,10 +188,8 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
                  pa.array([signatures(s, similarity).view("i8") if len(s) else [] for s in sets], pa.list_(pa.int64()))],
                 names=["doc_id", "row_key", "n_shingles", "node", "signatures"])
 
-    path = scratch_path(spark, "shingle-sets")
     columns = "doc_id long, row_key long, n_shingles long, node long, signatures array<long>"
-    texts.mapInArrow(describe, columns).write.parquet(path)
-    described = spark.read.schema(columns).parquet(path)
+    described = written(texts.mapInArrow(describe, columns), "shingle-sets")
 
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     # Equal sets are merged before they are cut up.
@@ -200,15 +197,15 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     edges = _edges_of_groups(sets)
     groups = connected_components(edges, [], "a", "b")
 
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("sets")), "component").checkpoint()
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("sets")), "component")
     chosen = described.groupBy("node").agg(F.min("row_key").alias("row_key")).join(sized, "node")
-    links = _search_groups(texts, chosen, sized.count(), shingle_words, similarity)
+    links = _search_groups(texts, chosen, groups.count(), shingle_words, similarity)
     found = connected_components(links, [], "a", "b")
 
     members = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least_id = members.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("n").alias("n"))
-    named = members.select("node", "component").join(least_id.where("n > 1"), "component").select(
-        "node", "component_id").checkpoint()
+    named = written(members.select("node", "component").join(least_id.where("n > 1"), "component").select(
+        "node", "component_id"), "named-sets")  # a table by itself, so that the join can split sets with many copies
     return described.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -224,8 +221,8 @@ def _edges_of_groups(sets: DataFrame) -> DataFrame:
         return rows.select("segment", F.col("node").alias("b"), F.row_number().over(holders).alias("place"),
                            F.min("node").over(holders).alias("a")).where("place > 1")
 
-    shared = tied(sets.select("node", F.explode("signatures").alias("segment"))).checkpoint()
-    frequent = shared.where(F.col("place") == FREQUENT).select("segment", "a").checkpoint()
+    shared = written(tied(sets.select("node", F.explode("signatures").alias("segment"))), "shared-segments")
+    frequent = shared.where(F.col("place") == FREQUENT).select("segment", "a")
     plain = shared.join(frequent.select("segment"), "segment", "left_anti").select("a", "b")
     held = shared.join(frequent.select("segment"), "segment").select("segment", F.col("b").alias("node")).unionByName(
         frequent.select("segment", F.col("a").alias("node"))).withColumnRenamed("segment", "one")

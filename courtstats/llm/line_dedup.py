@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstats.session import ensure_checkpoint_dir, scratch_path
+from courtstats.session import written
 
 GRAM_WORDS = 12
 LINE_END = re.compile(r"(?<=\n)|(?<=\. )")
@@ -82,8 +82,6 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, keep_columns: bool
     repeat one document as a whole, id and text, stay alike. A null text stays null. Other columns are
     dropped, or kept with ``keep_columns``; ``n_removed`` then replaces a column of that name.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,17 +92,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, keep_columns: bool
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FINGERPRINTS)],
                                              schema=FINGERPRINTS)
 
-    path = scratch_path(spark, "fingerprints")
-    texts.where(F.length("text") > 0).select("doc_id", "text", "copy").mapInArrow(
-        find, FINGERPRINTS_DDL).write.parquet(path)
-    prints = spark.read.schema(FINGERPRINTS_DDL).parquet(path)
+    prints = written(texts.where(F.length("text") > 0).mapInArrow(find, FINGERPRINTS_DDL), "fingerprints")
     place = F.struct("doc_id", "copy", "line")
-    repeated = prints.groupBy("print").agg(
+    repeated = written(prints.groupBy("print").agg(
         F.min(F.struct("doc_id", "copy", "line", "before", "after")).alias("first"), F.max(place).alias("last"),
     ).where(~F.struct("first.doc_id", "first.copy", "first.line").eqNullSafe(F.col("last"))).select(
         "print", F.struct("first.doc_id", "first.copy", "first.line").alias("first"),
         F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"),
-    ).checkpoint()  # a table by itself, so that the join can split hot fingerprints
+    ), "repeated-fingerprints")  # a table by itself, so that the join can split hot fingerprints
 
     @F.arrow_udf("int")
     def shared(a: pa.Array, b: pa.Array) -> pa.Array:
