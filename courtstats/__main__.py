@@ -40,8 +40,8 @@ def main(argv: list[str] | None = None) -> None:
         lines = refresh.load_lines(spark, args.source)["play_lines"]
         refresh.compact_play_files(lines, args.output)
     else:
-        box = line_stream(spark, args.landing, "box_lines", "Box*")
-        plays = line_stream(spark, args.landing, "play_lines", "Play*")
+        box = line_stream(spark, f"{args.landing}/box_lines", "box_lines")
+        plays = line_stream(spark, f"{args.landing}/play_lines", "play_lines")
         queries = [
             stream_jobs.start_raw_stream(box, f"{args.output}/box_lines", f"{args.checkpoint}/box_lines",
                                          processing_time=args.every),

@@ -29,10 +29,15 @@ def minutes_after_period(period: Column) -> Column:
     return expr.otherwise(F.lit(0))
 
 
+def clock_seconds(time_left: Column) -> Column:
+    """60*minutes + seconds of a ``minutes:seconds`` clock; NULL when malformed or too large for an integer."""
+    parts = F.split(time_left, ":")
+    return F.try_add(F.try_multiply(int_part(parts, 1), F.lit(60)), int_part(parts, 2))
+
+
 def seconds_left(period: Column, time_left: Column) -> Column:
     """Seconds left in regulation: 60*minutes + seconds of TimeLeft plus the periods still to come."""
-    parts = F.split(time_left, ":")
-    return int_part(parts, 1) * 60 + int_part(parts, 2) + minutes_after_period(period) * 60
+    return F.try_add(clock_seconds(time_left), minutes_after_period(period) * 60)
 
 
 def score_parts(score: Column) -> tuple[Column, Column]:
@@ -68,14 +73,12 @@ def elapsed_seconds(period: Column, time_left: Column) -> Column:
     Halves are 1200 s, quarters 600 s, and the n-th overtime ('1st OT', '2nd OT', ...) starts at
     2400 + 300*(n-1) and lasts 300 s.
     """
-    parts = F.split(time_left, ":")
-    left = int_part(parts, 1) * 60 + int_part(parts, 2)
     start_and_length = None
     for name, (start, length) in PERIOD_START_SECONDS.items():
         value = F.lit(start + length)
         start_and_length = (F.when(period == name, value) if start_and_length is None
                             else start_and_length.when(period == name, value))
     ot_number = F.regexp_extract(period, r"^([0-9]+)(st|nd|rd|th) OT$", 1).try_cast("int")
-    ot_end = F.lit(REGULATION_SECONDS) + ot_number * OVERTIME_SECONDS
+    ot_end = F.try_add(F.lit(REGULATION_SECONDS), F.try_multiply(ot_number, F.lit(OVERTIME_SECONDS)))
     period_end = start_and_length.otherwise(F.when(ot_number >= 1, ot_end))
-    return period_end - left
+    return F.try_subtract(period_end, clock_seconds(time_left))

@@ -27,15 +27,14 @@ def connected_components(edges: DataFrame, group: list[str], src: str, dst: str)
     lost executor costs one round, and one count per round reaches the driver.
     """
     ends = edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
-    both = written(ends.select(*group, "a", F.explode(F.array(
-        F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y")),
-        F.struct(F.col("a").alias("x"), F.col("a").alias("y")), F.struct(F.col("b").alias("x"), F.col("b").alias("y")),
-    )).alias("e")).select(*group, F.col("e.x").alias("a"), F.col("e.y").alias("b")).distinct(), "links")
-    labels = written(both.groupBy(*group, F.col("b").alias("node")).agg(F.min("a").alias("component")), "labels")
+    both = written(ends.unionByName(ends.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels = written(both.groupBy(*group, F.col("b").alias("node")).agg(
+        F.least(F.min("a"), F.col("node")).alias("component")), "labels")
     for number in count(1):
-        old = F.max(F.when(F.col("a") == F.col("b"), F.col("component")))  # every node is its own neighbour too
-        updated = both.join(labels.withColumnRenamed("node", "a"), group + ["a"]).groupBy(
-            *group, F.col("b").alias("node")).agg(F.min("component").alias("component"), old.alias("_old"))
+        offered = both.join(labels.withColumnRenamed("node", "a"), group + ["a"]).select(
+            *group, F.col("b").alias("node"), "component", F.lit(None).cast(labels.schema["component"].dataType).alias("_old"))
+        updated = offered.unionByName(labels.withColumn("_old", F.col("component"))).groupBy(*group, "node").agg(
+            F.min("component").alias("component"), F.max("_old").alias("_old"))
         if number % JUMP_EVERY == 0:
             roots = labels.select(*group, F.col("node").alias("component"), F.col("component").alias("_root"))
             updated = updated.join(roots, group + ["component"]).select(

@@ -5,7 +5,7 @@ Every function takes line tables (see :mod:`courtstats.sources.lines`) and retur
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtstats.functions.clock import score_parts, seconds_left
@@ -105,6 +105,12 @@ def plays(play_lines: DataFrame) -> DataFrame:
     return derive_plays(current_lines(play_lines)).distinct()
 
 
+def first_cell(line: Column) -> Column:
+    """The first cell of a CSV line without its quoting; an empty cell is empty text."""
+    parsed = F.from_csv(line, "Team STRING", {"mode": "PERMISSIVE", "escape": '"'}).getField("Team")
+    return F.coalesce(parsed, F.lit(""))
+
+
 def score_file_lines(score_lines: DataFrame) -> DataFrame:
     """Team lines of each current line-score file: path fields, folder date, line number and team.
 
@@ -115,7 +121,7 @@ def score_file_lines(score_lines: DataFrame) -> DataFrame:
     text = F.regexp_replace("text", "\r$", "")
     body = lines.where((F.col("line_no") > 1) & (text != ""))
     body = with_path_fields(body, folder_date_as="Date")
-    team = F.from_csv(text, "Team STRING", {"mode": "PERMISSIVE"}).getField("Team")
+    team = first_cell(text)
     return body.select("Gender", "Year", "Division", "File_Team", "Date", "source_file", "line_no",
                        text.alias("line"), team.alias("Team"))
 
@@ -175,7 +181,7 @@ def period_scores(score_lines: DataFrame) -> DataFrame:
         "_last", F.max("line_no").over(side_w))
     body = body.select(
         "Gender", "Year", "Division", "File_Team", "Date", "source_file",
-        F.from_csv("line", "Team STRING", {"mode": "PERMISSIVE"}).getField("Team").alias("Team"),
+        first_cell(F.col("line")).alias("Team"),
         F.when(F.col("line_no") == F.col("_first"), F.lit("away"))
         .when(F.col("line_no") == F.col("_last"), F.lit("home"))
         .otherwise(F.lit("middle")).alias("Side"),

@@ -24,8 +24,9 @@ from courtstats.operators import (
 )
 from courtstats.operators.model import win_probability_model
 from courtstats.plans import refresh, upsert
-from courtstats.session import scratch_path
+from courtstats.session import scratch_path, written
 from courtstats.sources.lines import read_line_table
+from courtstats.sources.sinks import append_parquet, write_report_csv
 
 
 def _box(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,24 +43,53 @@ def _score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Cleaned tables -------------------------------------------------------------------------------
 
-def run_team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.team_games(_box(spark, tables_dir))
 
 
-def run_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.plays(_play(spark, tables_dir))
 
 
-def run_home_away(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _home_away(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.home_away(_score(spark, tables_dir))
 
 
+def _appended(df: DataFrame, name: str) -> DataFrame:
+    """Append ``df`` to a new gzip Parquet table and return what was written."""
+    path = scratch_path(df.sparkSession, name)
+    append_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _reported(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as one gzip CSV file with a header and return its rows, computed once."""
+    rows = written(df, name)
+    write_report_csv(rows, scratch_path(df.sparkSession, f"{name}-csv"))
+    return rows
+
+
+def run_team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append each game copy's two team totals to the team_games table."""
+    return _appended(_team_games(spark, tables_dir), "team_games")
+
+
+def run_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the cleaned plays to the plays table."""
+    return _appended(_plays(spark, tables_dir), "plays")
+
+
+def run_home_away(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append each game copy's home and away team to the home_away table."""
+    return _appended(_home_away(spark, tables_dir), "home_away")
+
+
 def run_period_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.period_scores(_score(spark, tables_dir))
 
 
 def run_team_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings.team_season_stats(run_team_games(spark, tables_dir))
+    return ratings.team_season_stats(_team_games(spark, tables_dir))
 
 
 def run_league_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,54 +98,54 @@ def run_league_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_win_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows of the 2017 season, as the ingest pipeline writes them."""
-    return features.win_features(run_plays(spark, tables_dir), run_team_games(spark, tables_dir),
-                                 run_team_season_stats(spark, tables_dir), run_home_away(spark, tables_dir))
+    return features.win_features(_plays(spark, tables_dir), _team_games(spark, tables_dir),
+                                 run_team_season_stats(spark, tables_dir), _home_away(spark, tables_dir))
 
 
 # Shots and assists ----------------------------------------------------------------------------
 
 def run_pps_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shots.pps_by_action(run_plays(spark, tables_dir))
+    return _reported(shots.pps_by_action(_plays(spark, tables_dir)), "pps_by_action")
 
 
 def run_pps_by_shot_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shots.pps_by_shot_clock(run_plays(spark, tables_dir))
+    return _reported(shots.pps_by_shot_clock(_plays(spark, tables_dir)), "pps_by_shot_clock")
 
 
 def run_clutch_pps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shots.clutch_pps(run_plays(spark, tables_dir))
+    return shots.clutch_pps(_plays(spark, tables_dir))
 
 
 def run_team_shot_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shots.team_shot_mix(run_plays(spark, tables_dir))
+    return shots.team_shot_mix(_plays(spark, tables_dir))
 
 
 def run_player_shooting_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shots.player_shooting_by_action(run_plays(spark, tables_dir))
+    return shots.player_shooting_by_action(_plays(spark, tables_dir))
 
 
 def run_team_shot_clock_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shots.team_shot_clock_profile(run_plays(spark, tables_dir))
+    return shots.team_shot_clock_profile(_plays(spark, tables_dir))
 
 
 def run_assists_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assists.assists_by_action(run_plays(spark, tables_dir))
+    return _reported(assists.assists_by_action(_plays(spark, tables_dir)), "assists_by_action")
 
 
 def run_assists_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assists.assists_by_player(run_plays(spark, tables_dir))
+    return _reported(assists.assists_by_player(_plays(spark, tables_dir)), "assists_by_player")
 
 
 def run_top_assist_pairs_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assists.top_assist_pairs_per_team(run_plays(spark, tables_dir))
+    return assists.top_assist_pairs_per_team(_plays(spark, tables_dir))
 
 
 def run_team_assist_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assists.team_assist_share(run_plays(spark, tables_dir))
+    return assists.team_assist_share(_plays(spark, tables_dir))
 
 
 def run_assist_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assists.assist_network_rank(run_plays(spark, tables_dir))
+    return assists.assist_network_rank(_plays(spark, tables_dir))
 
 
 # Ratings and schedule -------------------------------------------------------------------------
@@ -137,15 +167,15 @@ def run_similar_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return strength.elo_ratings(run_team_games(spark, tables_dir))
+    return strength.elo_ratings(_team_games(spark, tables_dir))
 
 
 def run_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return strength.adjusted_ratings(run_team_games(spark, tables_dir))
+    return strength.adjusted_ratings(_team_games(spark, tables_dir))
 
 
 def run_team_game_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule.team_game_log(run_team_games(spark, tables_dir))
+    return schedule.team_game_log(_team_games(spark, tables_dir))
 
 
 def run_rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,15 +191,15 @@ def run_rest_days_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule.head_to_head(run_team_games(spark, tables_dir))
+    return schedule.head_to_head(_team_games(spark, tables_dir))
 
 
 def run_home_court_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule.home_court_advantage(run_team_games(spark, tables_dir), run_home_away(spark, tables_dir))
+    return schedule.home_court_advantage(_team_games(spark, tables_dir), _home_away(spark, tables_dir))
 
 
 def run_game_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schedule.game_pace(run_team_games(spark, tables_dir))
+    return schedule.game_pace(_team_games(spark, tables_dir))
 
 
 def run_pace_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,11 +225,11 @@ def run_lineup_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_distinct_players_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.distinct_players_approx(run_plays(spark, tables_dir))
+    return players.distinct_players_approx(_plays(spark, tables_dir))
 
 
 def run_margin_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.margin_quantiles_approx(run_plays(spark, tables_dir))
+    return players.margin_quantiles_approx(_plays(spark, tables_dir))
 
 
 def run_player_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,17 +277,21 @@ def run_box_play_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_box_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failing box lines with reasons (the clean part is the other half of the split)."""
-    return quality.box_quarantine(_box(spark, tables_dir))[1]
+    """Write clean box lines to a clean table and failing ones, with reasons, to a quarantine table; return those."""
+    clean, failing = quality.box_quarantine(_box(spark, tables_dir))
+    append_parquet(clean, scratch_path(spark, "box-clean"))
+    return _appended(failing, "box-quarantine")
 
 
 def run_play_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failing play lines with reasons (the clean part is the other half of the split)."""
-    return quality.play_quarantine(_play(spark, tables_dir))[1]
+    """Write clean play lines to a clean table and failing ones, with reasons, to a quarantine table; return those."""
+    clean, failing = quality.play_quarantine(_play(spark, tables_dir))
+    append_parquet(clean, scratch_path(spark, "play-clean"))
+    return _appended(failing, "play-quarantine")
 
 
 def run_game_copy_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.game_copy_agreement(run_home_away(spark, tables_dir), run_plays(spark, tables_dir))
+    return quality.game_copy_agreement(_home_away(spark, tables_dir), _plays(spark, tables_dir))
 
 
 def run_game_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,8 +306,8 @@ def run_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_win_probability_model(spark: SparkSession, tables_dir: str, test_year: str = "2019") -> DataFrame:
     """Fit on every other season's game states, save the model, and score ``test_year``."""
-    rows = features.win_features(run_plays(spark, tables_dir), run_team_games(spark, tables_dir),
-                                 run_team_season_stats(spark, tables_dir), run_home_away(spark, tables_dir),
+    rows = features.win_features(_plays(spark, tables_dir), _team_games(spark, tables_dir),
+                                 run_team_season_stats(spark, tables_dir), _home_away(spark, tables_dir),
                                  year=None, ordered=False)
     return win_probability_model(rows, test_year, model_path=scratch_path(spark, "win_model"))
 

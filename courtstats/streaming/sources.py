@@ -18,25 +18,25 @@ from courtstats.schemas import BOX_LINES_SCHEMA, PLAY_LINES_SCHEMA, SCORE_LINES_
 SCHEMAS = {"box_lines": BOX_LINES_SCHEMA, "play_lines": PLAY_LINES_SCHEMA, "score_lines": SCORE_LINES_SCHEMA}
 
 
-def line_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
+def line_stream(spark: SparkSession, path: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the line rows of files landing in ``folder``, with the fixed table schema.
+    """A stream of the line rows of every file landing under ``path``, with the fixed table schema.
 
-    ``file_glob`` restricts which file names belong to this table (for a folder shared by the
-    three kinds); ``max_files_per_trigger`` bounds a micro-batch.
+    ``max_files_per_trigger`` bounds a micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over a folder of stored line tables, taking ``<table>.parquet`` files."""
-    return line_stream(spark, tables_dir, table, f"{table}*.parquet", max_files_per_trigger)
+    """A stream over the stored table ``<table>.parquet``, be it one file or a folder of part files.
+
+    A file stream takes a folder or a pattern, so the last letter is written as one.
+    """
+    return line_stream(spark, f"{tables_dir.rstrip('/')}/{table}.parque[t]", table, max_files_per_trigger)
 
 
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
