@@ -31,7 +31,7 @@ from courtstats.session import written
 
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 GROUP_SETS = 256  # sets in one block of a large component, and about as many in a group of small ones
-FREQUENT = 64  # a segment that so many sets share needs a second one to tie them
+LIGHT = 2  # segments of so few shingles tie sets in pairs only: a common passage may fill one by chance
 SIZE_STEP = 1.5  # sets whose sizes are within this factor are cut into the same number of segments
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -108,7 +108,11 @@ def size_classes(n: int, similarity: Fraction) -> list[tuple[int, int]]:
 
 
 def signatures(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Hashes of the set's segments; two linked sets have at least two in common."""
+    """Hashes of the set's segments, the light ones in pairs; two linked sets have at least one in common.
+
+    Linked sets agree in at least three segments, two of which hold something: either one is not light, or
+    two light ones make a pair.
+    """
     out = []
     for size_class, differ in size_classes(len(shingles), similarity):
         segments = differ + 3
@@ -120,7 +124,11 @@ def signatures(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
         if segments - len(held) > 1:  # too many of the segments that agree could be empty ones
             empty = np.setdiff1d(np.arange(segments), held)
             held, sums = np.concatenate([held, empty]), np.concatenate([sums, np.zeros(len(empty), "u8")])
-        out.append(mixed(mixed(sums + held.astype("u8")) ^ np.uint64(size_class + 1)))
+        weight = np.bincount(segment, minlength=segments)
+        names = mixed(mixed(sums + held.astype("u8")) ^ np.uint64(size_class + 1))
+        light = names[weight[held] <= LIGHT]
+        one, two = np.triu_indices(len(light), 1)
+        out += [names[weight[held] > LIGHT], mixed(light[one] + light[two])]
     return np.concatenate(out)
 
 
@@ -194,7 +202,9 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     # Equal sets are merged before they are cut up.
     sets = described.where("n_shingles > 0").select("node", "signatures").dropDuplicates(["node"])
-    edges = _edges_of_groups(sets)
+    holders = Window.partitionBy("segment").orderBy("node")  # a running value needs no buffer
+    edges = sets.select("node", F.explode("signatures").alias("segment")).select(
+        F.min("node").over(holders).alias("a"), F.col("node").alias("b")).where("a < b").distinct()
     groups = connected_components(edges, [], "a", "b")
 
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("sets")), "component")
@@ -210,27 +220,6 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _edges_of_groups(sets: DataFrame) -> DataFrame:
-    """``a, b``: edges that connect all of ``sets`` (``node, signatures``) which may be linked.
-
-    Sets that share a segment are tied to the least of them. A passage that many documents hold can fill a whole
-    segment of each; such frequent segments tie only sets that share a second one, as linked sets do.
-    """
-    def tied(rows: DataFrame) -> DataFrame:
-        holders = Window.partitionBy("segment").orderBy("node")  # running values need no buffer
-        return rows.select("segment", F.col("node").alias("b"), F.row_number().over(holders).alias("place"),
-                           F.min("node").over(holders).alias("a")).where("place > 1")
-
-    shared = written(tied(sets.select("node", F.explode("signatures").alias("segment"))), "shared-segments")
-    frequent = shared.where(F.col("place") == FREQUENT).select("segment", "a")
-    plain = shared.join(frequent.select("segment"), "segment", "left_anti").select("a", "b")
-    held = shared.join(frequent.select("segment"), "segment").select("segment", F.col("b").alias("node")).unionByName(
-        frequent.select("segment", F.col("a").alias("node"))).withColumnRenamed("segment", "one")
-    pairs = held.join(sets, "node").select("node", "one", F.explode("signatures").alias("two")).where(
-        "one != two").select("node", F.xxhash64(F.least("one", "two"), F.greatest("one", "two")).alias("segment"))
-    return plain.unionByName(tied(pairs.distinct()).select("a", "b")).distinct()
-
-
 def _search_groups(texts: DataFrame, chosen: DataFrame, n_sets: int, shingle_words: int,
                    similarity: Fraction) -> DataFrame:
     """``a, b``: links found inside each component of ``chosen`` (``node, row_key, component, sets``).
