@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtstats.functions.graph import connected_components
@@ -31,6 +31,7 @@ from courtstats.session import written
 
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 GROUP_SETS = 256  # sets in one block of a large component, and about as many in a group of small ones
+SEGMENT_PARTS = 32  # tasks that may share the holders of one segment
 LIGHT = 2  # segments of so few shingles tie sets in pairs only: a common passage may fill one by chance
 SIZE_STEP = 1.5  # sets whose sizes are within this factor are cut into the same number of segments
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -202,10 +203,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     # Equal sets are merged before they are cut up.
     sets = described.where("n_shingles > 0").select("node", "signatures").dropDuplicates(["node"])
-    holders = Window.partitionBy("segment").orderBy("node")  # a running value needs no buffer
-    edges = sets.select("node", F.explode("signatures").alias("segment")).select(
-        F.min("node").over(holders).alias("a"), F.col("node").alias("b")).where("a < b").distinct()
-    groups = connected_components(edges, [], "a", "b")
+    groups = connected_components(_ties(sets.select("node", F.explode("signatures").alias("segment"))), [], "a", "b")
 
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("sets")), "component")
     chosen = described.groupBy("node").agg(F.min("row_key").alias("row_key")).join(sized, "node")
@@ -220,6 +218,29 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _ties(segments: DataFrame) -> DataFrame:
+    """``a, b``: few pairs of nodes that connect all nodes with a common segment (``node, segment``).
+
+    A segment's holders are tied to the least among them, first within parts of a segment, so that no task gets
+    all holders of a frequent one. A node tied to several others keeps the tie to the least, to which the others
+    are tied in its place: many nodes with the same neighbours then leave one tie each.
+    """
+    part = F.pmod(F.xxhash64("node"), F.lit(SEGMENT_PARTS))
+    is_first = F.col("node") == F.col("first")
+    rest = F.when(is_first, F.lit(-1)).otherwise(part)  # the parts' first nodes meet in a part of their own
+    ties = segments.withColumn("first", _least_node("segment", part)).select(
+        F.when(is_first, _least_node("segment", rest)).otherwise(F.col("first")).alias("a"), F.col("node").alias("b"),
+    ).where("a < b").distinct()
+    ties = written(ties.withColumn("least", F.min("a").over(Window.partitionBy("b").orderBy("a"))), "ties")
+    return ties.select(F.col("least").alias("a"), "b").unionByName(
+        ties.where("least < a").select(F.col("least").alias("a"), F.col("a").alias("b"))).distinct()
+
+
+def _least_node(*keys: str | Column) -> Column:
+    """The least ``node`` of all rows with equal keys; a running value needs no buffer."""
+    return F.min("node").over(Window.partitionBy(*keys).orderBy("node"))
+
+
 def _search_groups(texts: DataFrame, chosen: DataFrame, n_sets: int, shingle_words: int,
                    similarity: Fraction) -> DataFrame:
     """``a, b``: links found inside each component of ``chosen`` (``node, row_key, component, sets``).
