@@ -41,22 +41,22 @@ def run_stream_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stream_team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_team_games")
-    _drain(stream_jobs.start_team_games_stream(table_stream(spark, tables_dir, "box_lines"),
-                                               f"{out}/sink", f"{out}/checkpoint"))
+    _drain(stream_jobs.start_lines_stream(table_stream(spark, tables_dir, "box_lines"),
+                                          f"{out}/sink", f"{out}/checkpoint"))
     return stream_jobs.team_games_stream_result(spark, f"{out}/sink")
 
 
 def run_stream_plays_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_plays_clean")
-    _drain(stream_jobs.start_plays_stream(table_stream(spark, tables_dir, "play_lines"),
+    _drain(stream_jobs.start_lines_stream(table_stream(spark, tables_dir, "play_lines"),
                                           f"{out}/sink", f"{out}/checkpoint"))
     return stream_jobs.plays_stream_result(spark, f"{out}/sink")
 
 
 def run_stream_pps_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_pps")
-    _drain(stream_jobs.start_pps_stream(table_stream(spark, tables_dir, "play_lines"),
-                                        f"{out}/sink", f"{out}/checkpoint"))
+    _drain(stream_jobs.start_lines_stream(table_stream(spark, tables_dir, "play_lines"),
+                                          f"{out}/sink", f"{out}/checkpoint"))
     return stream_jobs.pps_stream_result(spark, f"{out}/sink")
 
 

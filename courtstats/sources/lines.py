@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 LINE_TABLES = ("box_lines", "play_lines", "score_lines")
 
@@ -19,6 +20,17 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A stored table, or None before its first run. A given schema keeps partition values as text."""
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """Keep each file's latest delivery, with every (source_file, arrived_at, line_no) once.
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from courtstats.schemas import BOX_LINES_SCHEMA, PLAY_LINES_SCHEMA, SCORE_LINES_SCHEMA
+from courtstats.session import written
+from courtstats.sources.lines import current_lines, read_if_stored
 
 SCHEMAS = {"box_lines": BOX_LINES_SCHEMA, "play_lines": PLAY_LINES_SCHEMA, "score_lines": SCORE_LINES_SCHEMA}
 
@@ -69,3 +72,30 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(root)
+
+
+FILES_PER_DAY = 8
+
+
+def merge_lines(batch: DataFrame, table: str) -> None:
+    """Merge a micro-batch of lines into ``table``, which holds the lines of each file's latest delivery, once each.
+
+    The table is partitioned by game day, so that a batch rewrites only the days it has files of. However
+    deliveries are spread over landed files and batches, repeated or replayed, the table ends up the same.
+    """
+    path = F.split("source_file", "/")
+    day = F.try_element_at(path, F.lit(-2))
+    arrived = batch.withColumn("_day", F.when(F.length(day) > 0, day).otherwise("none"))
+    days = [r["_day"] for r in arrived.select("_day").distinct().collect()]  # one short text for each game day
+    stored = read_if_stored(batch.sparkSession, table, arrived.schema)
+    if stored is not None:
+        arrived = stored.where(F.col("_day").isin(days)).unionByName(arrived)
+    merged = written(current_lines(arrived), "merged-lines")  # it is computed from the partitions it replaces
+    (merged.repartition("_day", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_DAY)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(table))
+
+
+def merged_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The lines that :func:`merge_lines` keeps at ``path``, of the kind ``table``; none before the first batch."""
+    stored = read_if_stored(spark, path, StructType([*SCHEMAS[table].fields, StructField("_day", StringType())]))
+    return spark.createDataFrame([], SCHEMAS[table]) if stored is None else stored.drop("_day")

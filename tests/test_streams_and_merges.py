@@ -49,10 +49,41 @@ def test_clean_stream_replaces_redelivered_files(spark, data_root):
     lines.where(F.unix_micros("arrived_at") <= cut).write.parquet(f"{landing}/a=1")
     lines.where(F.unix_micros("arrived_at") > cut).write.parquet(f"{landing}/a=2")
     stream = line_stream(spark, landing, "play_lines", max_files_per_trigger=1)
-    stream_jobs.start_plays_stream(stream, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
+    stream_jobs.start_lines_stream(stream, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
     assert _same(stream_jobs.plays_stream_result(spark, f"{out}/sink"), games.plays(lines))
 
 
+def test_streams_do_not_depend_on_how_deliveries_land(spark, data_root):
+    """Every delivery lands in two parts, and the second part once more."""
+    tables = f"{data_root}/odd"
+    for table, result, expected in (
+        ("box_lines", stream_jobs.team_games_stream_result, streams.run_stream_team_games),
+        ("play_lines", stream_jobs.plays_stream_result, jobs.run_plays),
+        ("play_lines", stream_jobs.pps_stream_result, jobs.run_pps_by_action),
+    ):
+        landing, out = scratch_path(spark, "landing"), scratch_path(spark, "lines")
+        lines = read_line_table(spark, tables, table)
+        for part, odd in enumerate((0, 1, 1)):
+            lines.where(F.col("line_no") % 2 == odd).coalesce(1).write.parquet(f"{landing}/part={part}")
+        stream = line_stream(spark, landing, table, max_files_per_trigger=1)
+        stream_jobs.start_lines_stream(stream, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
+        assert _same(result(spark, f"{out}/sink"), expected(spark, tables))
+        stored = spark.read.parquet(f"{out}/sink")
+        assert stored.count() == current_lines(lines).count()
+
+
+def test_late_files_are_emitted_once(spark, data_root):
+    lines = read_line_table(spark, f"{data_root}/odd", "play_lines")
+    landing, out = scratch_path(spark, "landing"), scratch_path(spark, "late")
+    for part in range(2):
+        lines.coalesce(1).write.parquet(f"{landing}/part={part}")
+    stream = line_stream(spark, landing, "play_lines", max_files_per_trigger=1)
+    stream_jobs.start_late_files({"plays": stream}, f"{out}/sink", f"{out}/checkpoint", late_hours=0).awaitTermination()
+    late = stream_jobs.late_files_result(spark, f"{out}/sink").toPandas()
+    assert len(late) and not late.duplicated(["source_file", "arrived_at"]).any()
+    assert (late.lag_hours > 0).all()
+
+
 def test_stream_pps_and_live_scores(spark, data_root):
     tables = f"{data_root}/sf0.01"
     assert _same(streams.run_stream_pps_by_action(spark, tables), jobs.run_pps_by_action(spark, tables))
