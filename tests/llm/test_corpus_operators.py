@@ -146,6 +146,26 @@ def test_later_repeated_lines_go(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def _kept_lines(spark, texts: list[str]) -> list[list[str]]:
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r.text.split("\n")[:-1] for r in got.orderBy("doc_id").collect()]
+
+
+def _lines(seed: int, sizes: list[int]) -> list[str]:
+    return [_prose(1000 * seed + k, n) for k, n in enumerate(sizes)]
+
+
+def test_repeated_passages_go_whole_whatever_their_neighbours(spark):
+    rng, docs, own = np.random.default_rng(6), [], []
+    for k in range(60):
+        passage = _lines(k, [7, 12, 3, 14, 9, 5 + k % 30])  # 50 to 79 words
+        for copy in range(2):
+            before, after = (_lines(100 + 4 * k + 2 * copy + side, rng.integers(2, 16, 6).tolist()) for side in (0, 1))
+            docs.append("\n".join(before + passage + after) + "\n")
+            own.append(before + ([] if copy else passage) + after)
+    assert _kept_lines(spark, docs) == own
+
+
 def test_links_match_all_pairs(spark, empty):
     rng, texts = np.random.default_rng(4), [None, "", "one", "One", "two words"]
     for seed in range(12):
