@@ -3,7 +3,10 @@
 1. Documents with equal shingle sets are one node, known by a digest of the set.
 2. A pair that reaches the similarity differs in few shingles. Each set is cut by hash into more segments than
    that, so linked sets agree in some whole segments. Sets that share segments are tied together; the
-   components of these ties hold every link, and most documents are in none.
+   components of these ties hold every link, and most documents are in none. Below SEGMENTS_FROM the segments
+   would be too small to tell sets apart. There, a set is known by its rarest shingles, so many that linked sets
+   have one of them in common; a pair that shares a shingle with hardly any other set is tied only if sketches
+   of the two sets allow a link.
 3. Inside the components, links are found by T-occurrence search: shingles index the sets of a group, and a
    set that shares enough with a query must occur in one of the query's shorter lists. Those are merged; the
    long ones are only probed, by binary search, for the candidates that are left (DivideSkip). Large components
@@ -33,6 +36,8 @@ LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 GROUP_SETS = 256  # sets in one block of a large component, and about as many in a group of small ones
 SEGMENT_PARTS = 32  # tasks that may share the holders of one segment
 LIGHT = 2  # segments of so few shingles tie sets in pairs only: a common passage may fill one by chance
+SEGMENTS_FROM = Fraction(9, 10)  # the least similarity for which sets are cut into segments
+FREQUENT = 2 ** 17  # shingles whose frequencies are known when the rarest ones of a set are picked
 SIZE_STEP = 1.5  # sets whose sizes are within this factor are cut into the same number of segments
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -133,6 +138,52 @@ def signatures(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
     return np.concatenate(out)
 
 
+def frequent_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many different sets hold, sorted, and how many sets were seen to hold each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = shingler(shingle_words)
+        for batch in batches:
+            sets = {digest(s): s for s in (make(text.as_py()) for text in batch.column(0))}
+            met, n = np.unique(np.concatenate([np.empty(0, "u8"), *sets.values()]), return_counts=True)
+            top = np.argsort(-n, kind="stable")[:min(FREQUENT, np.count_nonzero(n > 1))]
+            yield pa.RecordBatch.from_arrays([pa.array(met[top].view("i8")), pa.array(n[top])], names=["shingle", "n"])
+
+    found = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
+        F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    met, n = found["shingle"].to_numpy().view("u8"), found["n"].to_numpy()
+    order = np.argsort(met)
+    return met[order], n[order]
+
+
+def rarest(shingles: np.ndarray, similarity: Fraction, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The set's first shingles in an order common to all sets; two linked sets have at least one in common.
+
+    A linked set lacks at most ``len(shingles) - ceil(similarity * len(shingles))`` of them. Any order gives all
+    links; with rare shingles first, few other sets agree.
+    """
+    met, n = frequent
+    known = np.zeros(len(shingles), "i8")
+    if len(met):
+        at = np.minimum(np.searchsorted(met, shingles), len(met) - 1)
+        known = np.where(met[at] == shingles, n[at], 0)
+    return shingles[np.argsort(known, kind="stable")[:len(shingles) - ceil(similarity * len(shingles)) + 1]]
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether the number of shingles in each of about as many hash buckets is odd, one bit a bucket."""
+    buckets = max(8, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(buckets - 1)).astype(int), minlength=buckets) & 1).tobytes()
+
+
+def may_link(a: bytes, n_a: int, b: bytes, n_b: int, similarity: Fraction) -> bool:
+    """False if two sets, given by sketch and size, differ in too many buckets to reach the similarity."""
+    x, y = sorted((np.frombuffer(a, "u1"), np.frombuffer(b, "u1")), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum()) * (1 + similarity) <= (1 - similarity) * (n_a + n_b)
+
+
 def linked_pairs(sets: list[np.ndarray], similarity: Fraction, part: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets which links connect, by T-occurrence search with DivideSkip.
 
@@ -188,22 +239,32 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64(text)).alias("row_key"), text.alias("text"))
 
+    in_segments = similarity >= SEGMENTS_FROM
+    frequent = None if in_segments else frequent_shingles(texts, shingle_words)
+
+    def sign(shingles: np.ndarray) -> np.ndarray:
+        return signatures(shingles, similarity) if in_segments else rarest(shingles, similarity, frequent)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = shingler(shingle_words)
         for batch in batches:
             sets = [make(text.as_py()) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(digest, sets), pa.int64()),
-                 pa.array([signatures(s, similarity).view("i8") if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "row_key", "n_shingles", "node", "signatures"])
+                 pa.array([sign(s).view("i8") if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                 pa.array([None if in_segments or not len(s) else sketch(s) for s in sets], pa.binary())],
+                names=["doc_id", "row_key", "n_shingles", "node", "signatures", "sketch"])
 
-    columns = "doc_id long, row_key long, n_shingles long, node long, signatures array<long>"
+    columns = "doc_id long, row_key long, n_shingles long, node long, signatures array<long>, sketch binary"
     described = written(texts.mapInArrow(describe, columns), "shingle-sets")
 
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     # Equal sets are merged before they are cut up.
     sets = described.where("n_shingles > 0").select("node", "signatures").dropDuplicates(["node"])
-    groups = connected_components(_ties(sets.select("node", F.explode("signatures").alias("segment"))), [], "a", "b")
+    signed = sets.select("node", F.explode("signatures").alias("segment"))
+    ties = _ties(signed) if in_segments else _ties_of_rarest(
+        signed, described.where("n_shingles > 0").select("node", "n_shingles", "sketch"), similarity)
+    groups = connected_components(ties, [], "a", "b")
 
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("sets")), "component")
     chosen = described.groupBy("node").agg(F.min("row_key").alias("row_key")).join(sized, "node")
@@ -236,6 +297,32 @@ def _ties(segments: DataFrame) -> DataFrame:
         ties.where("least < a").select(F.col("least").alias("a"), F.col("a").alias("b"))).distinct()
 
 
+def _ties_of_rarest(signed: DataFrame, sketches: DataFrame, similarity: Fraction) -> DataFrame:
+    """``a, b``: ties by common shingles (``node, segment``), without pairs whose sketches rule a link out.
+
+    Two or three holders of a shingle are compared with each other; more are tied as they are.
+    """
+    shared = written(signed.groupBy("segment").agg(
+        F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor("node").alias("all"),
+    ).where("n > 1"), "shared-shingles")
+    middle = F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))
+    pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    low, high = F.col("low"), F.col("high")
+    pairs = shared.where("n <= 3").select(F.inline(F.when(F.col("n") == 2, F.array(pair(low, high))).otherwise(
+        F.array(pair(low, high), pair(low, middle), pair(middle, high))))).distinct()
+
+    @F.arrow_udf("boolean")
+    def possible(a: pa.Array, n_a: pa.Array, b: pa.Array, n_b: pa.Array) -> pa.Array:
+        return pa.array([may_link(*row, similarity) for row in zip(*(c.to_pylist() for c in (a, n_a, b, n_b)))], pa.bool_())
+
+    known = sketches.dropDuplicates(["node"])
+    of = lambda name: known.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                                   F.col("sketch").alias(f"sketch_{name}"))
+    close = pairs.join(of("a"), "a").join(of("b"), "b").where(possible("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b")
+    crowded = signed.join(shared.where("n > 3").select("segment"), "segment", "left_semi")
+    return _ties(crowded).unionByName(close).distinct()
+
+
 def _least_node(*keys: str | Column) -> Column:
     """The least ``node`` of all rows with equal keys; a running value needs no buffer."""
     return F.min("node").over(Window.partitionBy(*keys).orderBy("node"))

@@ -166,27 +166,40 @@ def test_repeated_passages_go_whole_whatever_their_neighbours(spark):
     assert _kept_lines(spark, docs) == own
 
 
-def test_links_match_all_pairs(spark, empty):
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (2, 50)])
+def test_links_match_all_pairs(spark, empty, words, percent):
     rng, texts = np.random.default_rng(4), [None, "", "one", "One", "two words"]
     for seed in range(12):
-        words = _prose(seed, 60 + 20 * seed).split()
-        for edits in (0, 0, 1, 2, 4):
-            copy = list(words)
+        original = _prose(seed, 60 + 20 * seed).split()
+        for edits in (0, 0, 1, 2, 4, 9):
+            copy = list(original)
             for place in rng.integers(0, len(copy), edits):
                 copy[place] = "changed"
             texts.append(" ".join(copy))
-    got = jaccard_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        texts.append(" ".join(original[:len(original) // 2 + 3]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = jaccard_join.link_similar(docs, words, percent).collect()
     sets = []
     for text in texts:
         w = (text or "").lower().split()
-        sets.append({tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[i:i + words]) for i in range(max(1, len(w) - words + 1))} if w else set())
     label = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((label[a], label[b]))
             label = [low if x == high else x for x in label]
     assert sorted(tuple(r) for r in got) == [(k, len(s), label[k]) for k, s in enumerate(sets)]
-    assert jaccard_join.link_similar(empty).count() == 0
+    assert jaccard_join.link_similar(empty, words, percent).count() == 0
+
+
+def test_near_copies_go_from_the_corpus(spark):
+    import corpus_pipeline
+
+    words = _prose(3, 200).split()
+    near = [*words[:50], "other", *words[51:120], "words", *words[121:]]  # 186 of 211 five-word runs in common
+    far = [w if k % 40 else "changed" for k, w in enumerate(near)]
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, (words, near + ["more"] * 15, far)))), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").orderBy("doc_id").collect()] == [0, 2]
 
 
 def test_blocks_of_large_groups_find_the_same_links():
