@@ -2,8 +2,9 @@
 
 Writers hide words as ``l0ser``, ``l o s e r`` or ``looooser``. A disguised word is read as a lattice: each
 character may stand for itself or for the letters it resembles, and a repeated letter for one or two. The
-Viterbi path under a character language model, counted over the whole corpus, restores the word. A text is
-then scored by its most telling restored words, with weights learned from labelled documents.
+Viterbi path under a character language model, counted over the whole corpus, restores the word. Among letters
+that are written apart, a word may begin and end anywhere, and every such word is read. A text is then scored by
+its most telling restored words, with weights learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ SPACED_LETTERS = 4  # so many single letters in a row are a word written with sp
 #: Letters and look-alikes, with at least two letters and one look-alike; or any letter three times in a row.
 SIGNED = re.compile(r"(?=.*[0134578@$!|+9])(?=(?:.*?[^\W\d_]){2})(?:[^\W_]|[@$!|+])+").fullmatch
 REPEATED = re.compile(r"([^\W\d_])\1\1").search
-EDGES = ".,;:?\"'()[]*_-%&#!"
-LONGEST_WORD = 20  # longer strings are no disguised words
+EDGES = ".,;:?\"'()[]{}<>*_-%&#!“”‘’«»"
+OPENING = EDGES.replace("!", "")  # a word may begin with ! for i
+STRETCHED = re.compile(r"(.)\1{3,}")
+LONGEST_WORD = 20  # longer strings, with no character more than three times in a row, are no disguised words
 LETTERS = 28  # a to z, any other letter, anything else
 SUBSTITUTED = math.log(0.1)  # how likely a writer is to replace or repeat a letter
 PREFIXES = (4, 5, 6)
@@ -100,13 +103,18 @@ def restore(word: str, model: np.ndarray) -> str:
 
 
 def spaced_words(words: list[str]) -> Iterator[str]:
-    """Runs of single letters, put together."""
+    """All words that runs of single letters may hold; punctuation may stand before and after a run."""
     single = [k for k, word in enumerate(words) if len(word) == 1]
-    if len(single) >= SPACED_LETTERS:
+    if len(single) >= SPACED_LETTERS - 2:
         for _, run in groupby(enumerate(single), lambda x: x[1] - x[0]):
-            letters = [words[k] for _, k in run]
-            if len(letters) >= SPACED_LETTERS:
-                yield "".join(letters)
+            places = [k for _, k in run]
+            before, after = words[max(0, places[0] - 1):places[0]], words[places[-1] + 1:places[-1] + 2]
+            letters = [w for word in before if len(w := word.lstrip(OPENING)) == 1]
+            letters += [words[k] for k in places] + [w for word in after if len(w := word.rstrip(EDGES)) == 1]
+            joined = STRETCHED.sub(r"\1\1\1", "".join(letters))
+            for start in range(len(joined)):
+                for end in range(start + SPACED_LETTERS, min(start + LONGEST_WORD, len(joined)) + 1):
+                    yield joined[start:end]
 
 
 class Reader:
@@ -128,9 +136,12 @@ class Reader:
         return {self.known[w] for w in met}
 
     def _read(self, word: str) -> str:
-        bare = word.rstrip(EDGES + "$|+@" if word[-2:-1] == word[-1:] else EDGES)  # doubled signs are decoration
+        closing = EDGES + "$|+@" if word[-2:-1] == word[-1:] else EDGES  # doubled signs are decoration
+        bare = word.lstrip(OPENING).rstrip(closing)
         if DOTTED(bare):
             bare = re.sub(r"[.*_-]", "", bare)
+        if len(bare) > LONGEST_WORD:
+            bare = STRETCHED.sub(r"\1\1\1", bare)
         if len(bare) <= LONGEST_WORD and (REPEATED(bare) or not bare.isalpha() and SIGNED(bare)):
             bare = restore(bare, self.model)
         return bare.strip(EDGES)

@@ -217,8 +217,9 @@ def test_disguised_insults_are_scored(spark, empty):
     labels = spark.createDataFrame([(k, k % 2) for k in range(240)] + [(None, 1), (5000, None)], "doc_id long, toxic int")
     corpus = docs.unionByName(spark.createDataFrame([(2000 + k, "the loser is pathetic " * 20) for k in range(9)], docs.schema))
     model = toxicity.fit(corpus, labels)
-    asked = ["you l0ser", "l o s e r and p4thetic", "looooser", _prose(7, 20), "", None]
+    asked = ["you l0ser", "l o s e r and p4thetic", "looooser", "a l o s e r", "y o u l 0 s e r a n d", "(l o s e r)", "(l0ser)",
+             "“l0ser”", "l" + "o" * 30 + "ser", _prose(7, 20), "", None]
     scored = spark.createDataFrame(list(enumerate(asked)), "k int, text string").select(
         "k", toxicity.toxicity_score(toxicity.F.col("text"), model).alias("s")).orderBy("k").collect()
-    assert [r.s >= 0.5 for r in scored] == [True, True, True, False, False, False]
+    assert [r.s >= 0.5 for r in scored] == [True] * 9 + [False] * 3
     assert toxicity.fit(empty, labels).words == {}
