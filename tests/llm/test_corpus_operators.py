@@ -166,6 +166,18 @@ def test_repeated_passages_go_whole_whatever_their_neighbours(spark):
     assert _kept_lines(spark, docs) == own
 
 
+def test_only_runs_that_stand_earlier_as_a_whole_go(spark):
+    docs, own = [], []
+    for k in range(20):
+        passage, first, second = (_lines(10 * k + 500 + n, [14] * 4) for n in range(3))
+        around = [_lines(10 * k + 503 + n, [14] * 3) for n in range(6)]
+        mixed = around[4] + first[:2] + second[:2] + around[5]  # two short matches that adjoin
+        rows = [around[0] + passage[1:2] + around[1], around[2] + passage, passage + around[3], first, second, mixed]
+        docs += ["\n".join(row) + "\n" for row in rows]
+        own += [*rows[:2], around[3], *rows[3:]]
+    assert _kept_lines(spark, docs) == own
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (2, 50)])
 def test_links_match_all_pairs(spark, empty, words, percent):
     rng, texts = np.random.default_rng(4), [None, "", "one", "One", "two words"]
