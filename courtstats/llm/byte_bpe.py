@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstats.llm.word_pieces import WORDS_KEPT, pack_ids
+from courtstats.llm.word_pieces import Remembered, pack_ids
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,21 +68,17 @@ class ByteBpe:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(ranks))
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(
             r"\S", r"\P{White_Space}")).findall
-        self.known: dict[str, bytes] = {}
+        self.look_up = Remembered(self.encode_parts).look_up
 
     def encode(self, text: str) -> bytes:
         first, *rest = SAFE_CUT.split(text)
-        parts = [first, *(" " + part for part in rest)]
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [p for p in set(parts) if p not in self.known]
-        if new:
-            matches = [self.split(part) for part in new]
-            pieces = [as_characters(m.encode()) for found in matches for m in found]
-            ids = iter(self.model.encode(pieces, num_threads=1))
-            for part, found in zip(new, matches):
-                self.known[part] = pack_ids([i for _ in found for i in next(ids)])
-        return b"".join([self.known[p] for p in parts])
+        return b"".join(self.look_up([first, *(" " + part for part in rest)]))
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        matches = [self.split(part) for part in parts]
+        pieces = [as_characters(m.encode()) for found in matches for m in found]
+        ids = iter(self.model.encode(pieces, num_threads=1) if pieces else ())
+        return [pack_ids([i for _ in found for i in next(ids)]) for found in matches]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from courtstats.llm import (
     byte_bpe,
     decontamination,
+    hard_negatives,
     jaccard_join,
     license_scan,
     line_dedup,
+    personal_data,
     secret_scan,
     token_counts,
     token_files,
     toxicity,
     vector_forest,
+    whitening,
 )
+from courtstats.llm.vectors import on_grid
 from courtstats.llm.word_pieces import read_vocabulary
 from courtstats.session import scratch_path
 
@@ -65,11 +69,23 @@ def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many secrets of each common kind every document holds, and the spans of all kinds."""
     scanned = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
     common = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    listed = lambda spans: F.array_join(F.transform(
-        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return scanned.select("doc_id", count("assign"), count("access"), count("hex"),
-                          F.sha2(listed(common), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return scanned.select("doc_id", *[_count("spans", kind) for kind in ("assign", "access", "hex")],
+                          F.sha2(_listed(common), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data of each exact kind every document holds, and the spans of all kinds."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *[_count("exact", kind) for kind in personal_data.BASE_KINDS],
+                        F.sha2(_listed(F.col("exact")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
 def _packed_length(ids: str) -> Column:
@@ -106,3 +122,17 @@ def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 per cent."""
     return jaccard_join.link_similar(read_table(spark, tables_dir, "documents"))
+
+
+def run_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the four leading components of the corpus, scaled to unit variance."""
+    whitened = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def run_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near misses of other labels for every hundredth vector; every seventh row's label is set one higher first."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        vectors.select("vec_id", label.alias("label"), on_grid(F.col("embedding")).alias("x")), F.col("vec_id") % 100 == 0)

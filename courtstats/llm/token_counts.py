@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstats.llm.word_pieces import split_words, word_pieces
+from courtstats.llm.word_pieces import WordPieces, split_words, word_pieces
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, token_limit: int = 2048) -> DataFrame:
@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, token_limit: int = 2048)
 
     @F.arrow_udf("long")
     def pieces_in(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = word_pieces(tokenizer_json, len)
+        pieces = word_pieces(tokenizer_json)
         for batch in texts:
             yield pa.array([_count(text.as_py(), pieces) for text in batch], pa.int64())
 
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, token_limit: int = 2048)
     )
 
 
-def _count(text: str, pieces) -> int:
+def _count(text: str, pieces: WordPieces) -> int:
     frequencies = Counter(split_words(text))
-    counts = pieces.look_up(frequencies)
-    return sum(counts[word] * n for word, n in frequencies.items())
+    packed = pieces.look_up(list(frequencies))
+    return sum(len(ids) * n for ids, n in zip(packed, frequencies.values())) // 4

@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, file_no = word_pieces(tokenizer_json, pack_ids), TaskContext.get().partitionId()
+        pieces, file_no = word_pieces(tokenizer_json), TaskContext.get().partitionId()
         end, chunk_no, ids, doc_ids, sizes = pack_ids([end_id]), 0, bytearray(), [], []
 
         def chunk() -> pa.RecordBatch:
@@ -54,9 +54,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                words = split_words(text.as_py())
-                known = pieces.look_up(set(words))
-                encoded = b"".join([known[w] for w in words]) + end
+                encoded = b"".join(pieces.look_up(split_words(text.as_py()))) + end
                 ids += encoded
                 doc_ids.append(doc_id.as_py())
                 sizes.append(len(encoded) // 4)

@@ -9,11 +9,10 @@ its most telling restored words, with weights learned from labelled documents.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -24,7 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstats.llm.word_pieces import WORDS_KEPT
+from courtstats.llm.word_pieces import WORDS_KEPT, Remembered
 
 #: Letters that digits and signs are written for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -118,22 +117,17 @@ def spaced_words(words: list[str]) -> Iterator[str]:
 
 
 class Reader:
-    """Restored words of texts; remembers the distinct words it has met."""
+    """Restored words of texts, each as what ``value`` makes of it; remembers words it met lately."""
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: np.ndarray, value: Callable[[str], object] = str):
         self.model = model
-        self.known: dict[str, str] = {}
+        self.look_up = Remembered(lambda words: [value(self._read(word)) for word in words]).look_up
 
-    def words(self, text: str) -> set[str]:
+    def words(self, text: str) -> set[object]:
         words = text.lower().split()
         met = set(words)
         met.update(spaced_words(words))
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        for word in met:
-            if word not in self.known:
-                self.known[word] = self._read(word)
-        return {self.known[w] for w in met}
+        return set(self.look_up(list(met)))
 
     def _read(self, word: str) -> str:
         closing = EDGES + "$|+@" if word[-2:-1] == word[-1:] else EDGES  # doubled signs are decoration
@@ -228,9 +222,10 @@ def strongest(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("array<double>")
     def weigh(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader, weight = Reader(model.characters), functools.lru_cache(WORDS_KEPT)(model.word_weight)
+        telling = lambda word: (weight, word) if (weight := model.word_weight(word)) else ()
+        reader = Reader(model.characters, telling)
         for batch in texts:
-            yield pa.array([heapq.nlargest(SIGNS, [0.0] * SIGNS + [w for x in reader.words(t.as_py()) if (w := weight(x))])
+            yield pa.array([heapq.nlargest(SIGNS, [0.0] * SIGNS + [w[0] for w in reader.words(t.as_py()) if w])
                             for t in batch], pa.list_(pa.float64()))
 
     return weigh(text)

@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable
 
 import numpy as np
 
-WORDS_KEPT = 400_000  # distinct words a Python worker remembers before it starts afresh
+WORDS_KEPT = 200_000  # distinct words a Python worker remembers before it makes room for new ones
+ENCODED_TOGETHER = 50  # words in one call of the library, which costs more than encoding a word
+#: Latin letters, then signs: one pre-token for the letters, and one for the signs if there are any.
+PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+([!-/:-@\[-`{-~]*)").fullmatch
+WORD_END = "</w>"
 
 
 def split_words(text: str) -> list[str]:
@@ -25,32 +30,71 @@ def pack_ids(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+class Remembered:
+    """What ``find`` returns for each word, kept for words met lately.
+
+    Frequent words stay: when ``WORDS_KEPT`` new ones have come, those not met since the time before are forgotten.
+    """
+
+    def __init__(self, find: Callable[[list[str]], list[object]]):
+        self.find = find
+        self.lately: dict[str, object] = {}
+        self.before: dict[str, object] = {}
+
+    def look_up(self, words: list[str]) -> list[object]:
+        """The value of every one of ``words``; none may be None."""
+        values = list(map(self.lately.get, words))
+        gaps = [k for k, value in enumerate(values) if value is None]
+        if gaps:
+            if len(self.lately) > WORDS_KEPT:
+                self.before, self.lately = self.lately, {}
+            found = dict.fromkeys([words[k] for k in gaps])
+            found = {word: self.before.get(word) for word in found}
+            new = [word for word, value in found.items() if value is None]
+            found.update(zip(new, self.find(new)))
+            self.lately.update(found)
+            for k in gaps:
+                values[k] = found[words[k]]
+        return values
+
+
 class WordPieces:
-    """Remembers ``value(ids)`` of every distinct word met; ``look_up`` encodes the missing ones."""
+    """Packed ids of words."""
 
-    def __init__(self, tokenizer_json: str, value: Callable[[list[int]], object]):
+    def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.value = value
-        self.known: dict[str, object] = {}
-
-    def look_up(self, words: Iterable[str]) -> dict[str, object]:
-        """A mapping that holds every one of ``words``."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        if new:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (self.value(e.ids) for e in encoded)))
-        return self.known
-
-
-@functools.lru_cache(maxsize=2)
-def word_pieces(tokenizer_json: str, value: Callable[[list[int]], object]) -> WordPieces:
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
+        self.look_up = Remembered(self.encode).look_up
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Plain words are encoded many at a time and told apart by the pieces that end a pre-token."""
+        ends = [0 if (m := PLAIN_WORD(word)) is None else 1 + bool(m[1]) for word in words]
+        plain, ids = [word for word, n in zip(words, ends) if n], {}
+        if plain:
+            together = [" ".join(plain[i:i + ENCODED_TOGETHER]) for i in range(0, len(plain), ENCODED_TOGETHER)]
+            joined = np.array([i for e in self._encoded(together) for i in e.ids], "<u4")
+            stops = np.flatnonzero(self.ends_word[joined]) + 1
+            if len(stops) == sum(ends):  # else a letter isn't one after normalisation: no telling where words end
+                cuts = (4 * stops[np.cumsum([n for n in ends if n]) - 1]).tolist()
+                packed = joined.tobytes()
+                ids = {word: packed[a:b] for word, a, b in zip(plain, [0, *cuts], cuts)}
+        others = [word for word in words if word not in ids]
+        ids.update(zip(others, (pack_ids(e.ids) for e in self._encoded(others))))
+        return [ids[word] for word in words]
+
+    def _encoded(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
+
+
+@functools.lru_cache(maxsize=1)
+def word_pieces(tokenizer_json: str) -> WordPieces:
     """One instance per Python worker, kept between tasks."""
-    return WordPieces(tokenizer_json, value)
+    return WordPieces(tokenizer_json)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
