@@ -137,60 +137,49 @@ STINT_COLUMNS = COPY_COLUMNS + ["Team", "Player", "stint_no", "start_seconds", "
 def player_stints(play_lines: DataFrame) -> DataFrame:
     """Each player's stints on court per game copy, from substitution lines.
 
-    Players in a team's first lineup start at tip-off; an 'Enters Game' line opens a stint and the
+    Players in a team's first known lineup start at tip-off; an 'Enters Game' line opens a stint and the
     player's next substitution line closes it (the last line of the file closes any left open).
     Minutes come from the game clock; plus-minus is the team's points minus its opponents' points
-    scored between the stint's first and last line.
+    scored between the stint's first and last line. White space around names doesn't count.
     """
     lines = current_lines(play_lines)
-    pts = points_scored(F.col("Action"), F.col("Status"))
-    first_team = F.min("Team").over(Window.partitionBy("source_file"))
     running = _in_file_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_team = F.min("Team").over(Window.partitionBy("source_file"))
     timed = lines.select(
-        "source_file", "line_no", "Team", "Player", "Action", "Lineup",
+        "source_file", "line_no", "Team", F.trim("Player").alias("Player"), "Action", "Lineup",
         elapsed_seconds(F.col("Period"), F.col("TimeLeft")).alias("t"),
-        pts.alias("pts"), first_team.alias("_first_team"),
+        points_scored(F.col("Action"), F.col("Status")).alias("pts"), first_team.alias("_first_team"),
     ).select(
         "*",
-        F.sum(F.when(F.col("Team") == F.col("_first_team"), F.col("pts")).otherwise(0)).over(running).alias("_cum1"),
-        F.sum(F.when(F.col("Team") != F.col("_first_team"), F.col("pts")).otherwise(0)).over(running).alias("_cum2"),
-        F.row_number().over(Window.partitionBy("source_file", "Team").orderBy("line_no")).alias("_team_line"),
-        F.max("line_no").over(Window.partitionBy("source_file")).alias("_last_line"),
+        F.sum("pts").over(running).alias("_all"),
+        F.sum(F.when(F.col("Team") == F.col("_first_team"), F.col("pts")).otherwise(0)).over(running).alias("_first"),
     )
-    starters = timed.where(F.col("_team_line") == 1).select(
-        "source_file", "Team",
-        F.explode(F.filter(F.transform(F.split("Lineup", r"\|"), lambda s: F.trim(s)), lambda s: s != "")).alias("Player"),
-        F.lit(0).alias("line_no"), F.lit("Enters Game").alias("Action"))
+    names = F.filter(F.transform(F.split("Lineup", r"\|"), lambda s: F.trim(s)), lambda s: s != "")
+    starters = timed.where(F.size(names) > 0).groupBy("source_file", "Team").agg(
+        F.min_by(names, "line_no").alias("_names")).select(
+        "source_file", "Team", F.explode(F.array_distinct("_names")).alias("Player"), F.lit(0).alias("line_no"),
+        F.lit("Enters Game").alias("Action"))
     subs = timed.where(F.col("Action").isin("Enters Game", "Leaves Game") & F.col("Player").isNotNull()).select(
         "source_file", "Team", "Player", "line_no", "Action")
-    events = starters.unionByName(subs)
     per_player = Window.partitionBy("source_file", "Team", "Player").orderBy("line_no", F.col("Action").desc())
-    stints = events.select(
-        "*", F.lead("line_no").over(per_player).alias("_end_line")
-    ).where(F.col("Action") == "Enters Game")
-    bounds = timed.select("source_file", "line_no", "t", "_cum1", "_cum2", "_first_team", "_last_line")
-    last = bounds.select("source_file", "_last_line").distinct()
-    stints = stints.join(last, "source_file").withColumn(
-        "_end_line", F.coalesce("_end_line", "_last_line")).drop("_last_line")
-    s = bounds.select("source_file", "line_no", F.col("t").alias("_s_t"), F.col("_cum1").alias("_s1"),
-                      F.col("_cum2").alias("_s2"), "_first_team")
-    e = bounds.select("source_file", F.col("line_no").alias("_end_line"), F.col("t").alias("_e_t"),
-                      F.col("_cum1").alias("_e1"), F.col("_cum2").alias("_e2"))
-    joined = stints.join(s, ["source_file", "line_no"], "left").join(e, ["source_file", "_end_line"], "left")
-    start_t = F.when(F.col("line_no") == 0, F.lit(0)).otherwise(F.col("_s_t"))
-    s1 = F.when(F.col("line_no") == 0, F.lit(0)).otherwise(F.col("_s1"))
-    s2 = F.when(F.col("line_no") == 0, F.lit(0)).otherwise(F.col("_s2"))
-    first = F.first("_first_team", ignorenulls=True).over(Window.partitionBy("source_file"))
-    is_first = F.col("Team") == F.coalesce(F.col("_first_team"), first)
-    own = F.when(is_first, F.col("_e1") - s1).otherwise(F.col("_e2") - s2)
-    opp = F.when(is_first, F.col("_e2") - s2).otherwise(F.col("_e1") - s1)
+    stints = starters.unionByName(subs).select(
+        "*", F.lead("line_no").over(per_player).alias("_end_line")).where(F.col("Action") == "Enters Game")
+    files = timed.groupBy("source_file").agg(F.max("line_no").alias("_last_line"), F.first("_first_team").alias("_first_team"))
+    stints = stints.join(files, "source_file").withColumn("_end_line", F.coalesce("_end_line", "_last_line"))
+    at = lambda line, end: timed.select("source_file", F.col("line_no").alias(line), *[
+        F.col(c).alias(f"{end}{c}") for c in ("t", "_all", "_first")])
+    joined = stints.join(at("line_no", "s"), ["source_file", "line_no"], "left").join(
+        at("_end_line", "e"), ["source_file", "_end_line"], "left")
+    from_start = lambda c: F.when(F.col("line_no") == 0, F.lit(0)).otherwise(F.col(f"s{c}"))
+    scored, by_first = F.col("e_all") - from_start("_all"), F.col("e_first") - from_start("_first")
+    margin = F.when(F.col("Team") == F.col("_first_team"), 2 * by_first - scored).otherwise(scored - 2 * by_first)
     numbered = Window.partitionBy("source_file", "Team", "Player").orderBy("line_no")
     out = joined.select(
         "source_file", "Team", "Player",
         F.row_number().over(numbered).cast("int").alias("stint_no"),
-        start_t.cast("int").alias("start_seconds"),
-        F.col("_e_t").cast("int").alias("end_seconds"),
-        ((F.col("_e_t") - start_t) / 60.0).alias("minutes"),
-        (own - opp).cast("long").alias("plus_minus"),
+        from_start("t").cast("int").alias("start_seconds"),
+        F.col("et").cast("int").alias("end_seconds"),
+        ((F.col("et") - from_start("t")) / 60.0).alias("minutes"),
+        margin.cast("long").alias("plus_minus"),
     )
     return _with_copy(out).select(*STINT_COLUMNS)

@@ -153,7 +153,14 @@ def home_away(score_lines: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-FIRST_CSV_FIELD = r'^("([^"]|"")*"|[^,]*)(,|$)'
+CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+
+
+def csv_cells(line: Column) -> Column:
+    """All cells of a CSV line without their quoting."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), 1)
+    return F.transform(cells, lambda c: F.when(c.startswith('"'), F.replace(
+        c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
 
 
 def period_scores(score_lines: DataFrame) -> DataFrame:
@@ -168,8 +175,7 @@ def period_scores(score_lines: DataFrame) -> DataFrame:
     lines = with_path_fields(lines.where(text != ""), folder_date_as="Date").select(
         "Gender", "Year", "Division", "File_Team", "Date", "source_file", "line_no",
         text.alias("line"),
-        # The cells after the first field; only the first field (the team) can hold quoted commas.
-        F.split(F.regexp_replace(text, FIRST_CSV_FIELD, ""), ",").alias("_rest"),
+        F.slice(csv_cells(text), F.lit(2), F.length(text) + 1).alias("_rest"),  # all cells after the first
     )
     header = lines.where(F.col("line_no") == 1).select(
         "source_file",

@@ -8,7 +8,8 @@ by the same functions the reports call, so every report runs over the whole tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtstats.operators import (
     assists,
@@ -23,7 +24,7 @@ from courtstats.operators import (
     strength,
 )
 from courtstats.operators.model import win_probability_model
-from courtstats.plans import refresh, upsert
+from courtstats.plans import publish, refresh, upsert
 from courtstats.session import scratch_path, written
 from courtstats.sources.lines import read_line_table
 from courtstats.sources.sinks import append_parquet, write_report_csv
@@ -62,9 +63,10 @@ def _appended(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _reported(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as one gzip CSV file with a header and return its rows, computed once."""
-    rows = written(df, name)
+def _reported(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Write ``df`` as one gzip CSV file with a header and return its rows, computed once, both in ``order``."""
+    rows = written(df, name)  # reading a table back keeps no order
+    rows = rows.orderBy(*order) if order else rows
     write_report_csv(rows, scratch_path(df.sparkSession, f"{name}-csv"))
     return rows
 
@@ -109,7 +111,7 @@ def run_pps_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pps_by_shot_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _reported(shots.pps_by_shot_clock(_plays(spark, tables_dir)), "pps_by_shot_clock")
+    return _reported(shots.pps_by_shot_clock(_plays(spark, tables_dir)), "pps_by_shot_clock", F.col("Shot_Clock"))
 
 
 def run_clutch_pps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +135,8 @@ def run_assists_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_assists_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _reported(assists.assists_by_player(_plays(spark, tables_dir)), "assists_by_player")
+    return _reported(assists.assists_by_player(_plays(spark, tables_dir)), "assists_by_player",
+                     F.col("TotalAssists").desc())
 
 
 def run_top_assist_pairs_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,12 +307,19 @@ def run_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Model ----------------------------------------------------------------------------------------
 
-def run_win_probability_model(spark: SparkSession, tables_dir: str, test_year: str = "2019") -> DataFrame:
-    """Fit on every other season's game states, save the model, and score ``test_year``."""
+def run_win_probability_model(spark: SparkSession, tables_dir: str, test_year: str = "2019",
+                              output: str | None = None) -> DataFrame:
+    """Fit on every other season's game states and score ``test_year``; save the model and the scored rows.
+
+    They go to ``model`` and ``scored`` under ``output``, a fresh shared folder by default.
+    """
+    output = output or scratch_path(spark, "win-probability")
     rows = features.win_features(_plays(spark, tables_dir), _team_games(spark, tables_dir),
                                  run_team_season_stats(spark, tables_dir), _home_away(spark, tables_dir),
                                  year=None, ordered=False)
-    return win_probability_model(rows, test_year, model_path=scratch_path(spark, "win_model"))
+    scored = win_probability_model(written(rows, "win-features"), test_year, model_path=f"{output}/model")
+    append_parquet(scored, f"{output}/scored", mode="overwrite")
+    return spark.read.schema(scored.schema).parquet(f"{output}/scored")
 
 
 # Merges, compaction and the full refresh -------------------------------------------------------
@@ -344,3 +354,9 @@ def run_play_files_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_season_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every cleaned table and report; one row per output with its row count."""
     return refresh.season_refresh(spark, tables_dir, scratch_path(spark, "season"))
+
+
+def run_publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the team, shot and assist reports as single CSV files; one row per report with its row count."""
+    return publish.publish_reports(written(_team_games(spark, tables_dir), "team_games"),
+                                   written(_plays(spark, tables_dir), "plays"), scratch_path(spark, "published"))

@@ -18,7 +18,7 @@ from courtstats.operators import assists, features, games, ratings, shots
 from courtstats.schemas import PLAY_LINES_SCHEMA
 from courtstats.sources.game_tree import read_tree_tables
 from courtstats.sources.lines import LINE_TABLES, current_lines, read_line_table
-from courtstats.sources.sinks import append_parquet, write_report_csv
+from courtstats.sources.sinks import EXACT_CSV, append_parquet, write_report_csv
 
 COMPACT_COLUMNS = ["Gender", "Year", "Division", "File_Team"] + [f.name for f in PLAY_LINES_SCHEMA.fields]
 
@@ -75,13 +75,13 @@ def season_refresh(spark: SparkSession, source: str, output: str, layout: str =
     save("period_scores", games.period_scores(lines["score_lines"]))
     stats = save("team_season_stats", ratings.team_season_stats(team_games))
 
-    def report(name: str, df: DataFrame, single_file: bool = True) -> None:
+    def report(name: str, df: DataFrame, single_file: bool = True, gzip: bool = True) -> None:
         path = f"{out}/reports/{name}"
-        write_report_csv(df, path, single_file=single_file)
+        write_report_csv(df, path, gzip=gzip, single_file=single_file)
         written[f"{name} report"] = path
 
-    report("team_season_stats", stats.orderBy("Year", "Gender", "Division"))
-    report("league_summary", ratings.league_summary(stats))
+    report("team_season_stats", stats.orderBy("Year", "Gender", "Division"), gzip=False)
+    report("league_summary", ratings.league_summary(stats), gzip=False)
     report("pps_by_action", shots.pps_by_action(plays))
     report("pps_by_shot_clock", shots.pps_by_shot_clock(plays))
     report("assists_by_action", assists.assists_by_action(plays))
@@ -91,7 +91,7 @@ def season_refresh(spark: SparkSession, source: str, output: str, layout: str =
 
     def count_of(name: str, path: str) -> DataFrame:
         if "/reports/" in path:
-            df = spark.read.option("header", True).csv(path)
+            df = spark.read.options(header=True, multiLine=True, **EXACT_CSV).csv(path)
         else:
             df = spark.read.parquet(path)
         return df.agg(F.count(F.lit(1)).alias("rows")).select(

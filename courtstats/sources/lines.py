@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-LINE_TABLES = ("box_lines", "play_lines", "score_lines")
+from courtstats.schemas import BOX_LINES_SCHEMA, PLAY_LINES_SCHEMA, SCORE_LINES_SCHEMA
+
+SCHEMAS = {"box_lines": BOX_LINES_SCHEMA, "play_lines": PLAY_LINES_SCHEMA, "score_lines": SCORE_LINES_SCHEMA}
+LINE_TABLES = tuple(SCHEMAS)
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one line table stored as Parquet at ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one line table stored as Parquet at ``<tables_dir>/<name>.parquet``, with its fixed schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_if_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:

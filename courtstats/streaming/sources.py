@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from courtstats.schemas import BOX_LINES_SCHEMA, PLAY_LINES_SCHEMA, SCORE_LINES_SCHEMA
 from courtstats.session import written
-from courtstats.sources.lines import current_lines, read_if_stored
-
-SCHEMAS = {"box_lines": BOX_LINES_SCHEMA, "play_lines": PLAY_LINES_SCHEMA, "score_lines": SCORE_LINES_SCHEMA}
+from courtstats.sources.lines import SCHEMAS, current_lines, read_if_stored
 
 
 def line_stream(spark: SparkSession, path: str, table: str,
