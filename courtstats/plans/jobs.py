@@ -16,7 +16,10 @@ from courtstats.operators import (
     features,
     gameflow,
     games,
+    impact,
+    master,
     players,
+    possessions,
     quality,
     ratings,
     schedule,
@@ -360,3 +363,22 @@ def run_publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the team, shot and assist reports as single CSV files; one row per report with its row count."""
     return publish.publish_reports(written(_team_games(spark, tables_dir), "team_games"),
                                    written(_plays(spark, tables_dir), "plays"), scratch_path(spark, "published"))
+
+
+# Games as a whole -----------------------------------------------------------------------------
+
+def run_game_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One agreed record per game; copies that aren't of exactly two teams go to a quarantine table."""
+    games_table, set_aside = master.game_master(
+        _box(spark, tables_dir), _play(spark, tables_dir), _score(spark, tables_dir))
+    append_parquet(set_aside, scratch_path(spark, "game-copies-quarantine"))
+    return games_table
+
+
+def run_possessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return possessions.possessions(_play(spark, tables_dir))
+
+
+def run_player_impact(spark: SparkSession, tables_dir: str, penalty: float = 1000.0) -> DataFrame:
+    return impact.player_impact(_play(spark, tables_dir), run_possessions(spark, tables_dir),
+                                run_game_master(spark, tables_dir), penalty)
