@@ -31,7 +31,7 @@ def game_labels(team_games: DataFrame, home_away: DataFrame) -> DataFrame:
     return joined.select(*keys, "Home_Team", "Away_Team", label.alias(LABEL)).distinct()
 
 
-def _side_ratings(season_stats: DataFrame, side: str) -> DataFrame:
+def side_ratings(season_stats: DataFrame, side: str) -> DataFrame:
     return season_stats.select(
         "Gender", "Division", "Year", F.col("Team").alias(f"{side}_Team"),
         *[F.col(f"`{r}`").alias(f"{r}_{side}") for r in RATINGS],
@@ -60,8 +60,8 @@ def win_features(plays: DataFrame, team_games: DataFrame, season_stats: DataFram
         .distinct()
     )
     rated = (
-        states.join(_side_ratings(season_stats, "Home"), ["Gender", "Division", "Year", "Home_Team"])
-        .join(_side_ratings(season_stats, "Away"), ["Gender", "Division", "Year", "Away_Team"])
+        states.join(side_ratings(season_stats, "Home"), ["Gender", "Division", "Year", "Home_Team"])
+        .join(side_ratings(season_stats, "Away"), ["Gender", "Division", "Year", "Away_Team"])
     )
     out = rated.select(*STATE_COLUMNS, LABEL, *[f"`{r}_Home`" for r in RATINGS],
                        *[f"`{r}_Away`" for r in RATINGS])

@@ -18,23 +18,22 @@ SCORED_COLUMNS = ["Year", "Gender", "Division", "Date", "Home_Team", "Away_Team"
                   "Home_Margin", LABEL, "win_prob"]
 
 
-def _model_frame(features: DataFrame) -> DataFrame:
-    """Rows with every feature present, plus derived inputs: the margin weighted by time left."""
+def with_model_inputs(states: DataFrame) -> DataFrame:
+    """``states`` with every feature present, and the model's input columns added."""
     cols = BASE_FEATURES + RATING_FEATURES
-    cond = None
-    for c in cols:
-        present = F.col(f"`{c}`").isNotNull()
-        cond = present if cond is None else cond & present
-    clean = features.where(cond)
-    renamed = clean.select(
-        *SCORED_COLUMNS[:-2], F.col(LABEL).cast("double").alias("label"), F.col(LABEL),
-        *[F.col(f"`{c}`").cast("double").alias(f"f_{i}") for i, c in enumerate(cols)],
+    return states.dropna(subset=[f"`{c}`" for c in cols]).select(
+        "*", *[F.col(f"`{c}`").cast("double").alias(f"f_{i}") for i, c in enumerate(cols)],
         # A lead matters more as the clock runs down.
         (F.col("Home_Margin") / F.sqrt(F.greatest(F.col("Seconds_Left"), F.lit(0)) + 1.0)).alias("f_margin_rate"),
         ((F.col("NetRtg_Home") - F.col("NetRtg_Away")) * F.greatest(F.col("Seconds_Left"), F.lit(0)) / 2400.0)
         .alias("f_strength_time"),
     )
-    return renamed
+
+
+def home_win_chance(states: DataFrame, model: PipelineModel) -> DataFrame:
+    """``states`` (features by their names) with ``win_prob``; those with a missing feature are left out."""
+    return model.transform(with_model_inputs(states)).select(
+        *[f"`{c}`" for c in states.columns], vector_to_array("probability")[1].alias("win_prob"))
 
 
 def _feature_names(n: int) -> list[str]:
@@ -42,7 +41,7 @@ def _feature_names(n: int) -> list[str]:
 
 
 def fit_win_model(train: DataFrame, reg_param: float = 0.001) -> PipelineModel:
-    """Fit the scaler and logistic regression on training rows of ``_model_frame``."""
+    """Fit the scaler and logistic regression on training rows of :func:`with_model_inputs` and ``label``."""
     names = _feature_names(len(BASE_FEATURES) + len(RATING_FEATURES))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="raw_features"),
@@ -59,11 +58,8 @@ def win_probability_model(features: DataFrame, test_year: str = "2019",
     ``features`` are win-feature rows built over all seasons. Rows with a missing feature are left
     out of both parts. When ``model_path`` is given the fitted model is saved there.
     """
-    frame = _model_frame(features)
-    train = frame.where(F.col("Year") != test_year)
-    test = frame.where(F.col("Year") == test_year)
+    train = with_model_inputs(features.where(F.col("Year") != test_year)).withColumn("label", F.col(LABEL).cast("double"))
     model = fit_win_model(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(test)
-    return scored.select(*SCORED_COLUMNS[:-1], vector_to_array("probability")[1].alias("win_prob"))
+    return home_win_chance(features.where(F.col("Year") == test_year), model).select(*SCORED_COLUMNS)

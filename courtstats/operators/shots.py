@@ -29,6 +29,11 @@ def shot_cells(plays: DataFrame, complete_cells_only: bool = True) -> DataFrame:
         _count_if(F.col("Status") == MADE).alias("count_made"),
         _count_if(F.col("Status") == MISSED).alias("count_missed"),
     )
+    return valued_cells(cells, complete_cells_only)
+
+
+def valued_cells(cells: DataFrame, complete_cells_only: bool = True) -> DataFrame:
+    """Attempts and points of counted cells."""
     if complete_cells_only:
         cells = cells.where(
             F.col("Action").isNotNull() & F.col("Shot_Clock").isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtstats.operators import (
     assists,
     features,
+    forecast,
     gameflow,
     games,
     impact,
@@ -382,3 +383,8 @@ def run_possessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_player_impact(spark: SparkSession, tables_dir: str, penalty: float = 1000.0) -> DataFrame:
     return impact.player_impact(_play(spark, tables_dir), run_possessions(spark, tables_dir),
                                 run_game_master(spark, tables_dir), penalty)
+
+
+def run_pregame_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game's chance of a win of its first team, as known before its day."""
+    return forecast.pregame_forecast(run_game_master(spark, tables_dir))

@@ -7,10 +7,13 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from courtstats.session import scratch_path
+from courtstats.plans import jobs
+from courtstats.session import scratch_path, written
 from courtstats.streaming import jobs as stream_jobs
+from courtstats.streaming import win_probability
 from courtstats.streaming.sources import table_stream
 
 
@@ -55,7 +58,7 @@ def run_stream_plays_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stream_pps_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream_pps")
-    _drain(stream_jobs.start_lines_stream(table_stream(spark, tables_dir, "play_lines"),
+    _drain(stream_jobs.start_pps_stream(table_stream(spark, tables_dir, "play_lines"),
                                           f"{out}/sink", f"{out}/checkpoint"))
     return stream_jobs.pps_stream_result(spark, f"{out}/sink")
 
@@ -89,3 +92,14 @@ def run_stream_play_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     _drain(stream_jobs.start_play_quarantine(table_stream(spark, tables_dir, "play_lines"),
                                              f"{out}/sink", f"{out}/checkpoint"))
     return stream_jobs.play_quarantine_result(spark, f"{out}/sink")
+
+
+def run_stream_win_probability(spark: SparkSession, tables_dir: str, test_year: str = "2019") -> DataFrame:
+    """Live chances of a home win in ``test_year``, by the model fitted on the other seasons beforehand."""
+    out = scratch_path(spark, "stream_win_probability")
+    jobs.run_win_probability_model(spark, tables_dir, test_year, f"{out}/fitted")
+    _drain(win_probability.start_win_probability(
+        table_stream(spark, tables_dir, "play_lines"), PipelineModel.load(f"{out}/fitted/model"),
+        written(jobs.run_home_away(spark, tables_dir), "home-away"),
+        written(jobs.run_team_season_stats(spark, tables_dir), "season-stats"), test_year, f"{out}/sink", f"{out}/checkpoint"))
+    return win_probability.win_probability_result(spark, f"{out}/sink")

@@ -41,14 +41,14 @@ def table_stream(spark: SparkSession, tables_dir: str, table: str,
 
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None, available_now: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` for each micro-batch, with progress in ``checkpoint``.
 
     Handlers write each batch to a folder named by its id with overwrite, so a batch replayed
     after a failure replaces its own earlier output: exactly-once results from a replayable
     source and an idempotent sink.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if processing_time:
@@ -74,11 +74,12 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str | None
 FILES_PER_DAY = 8
 
 
-def merge_lines(batch: DataFrame, table: str) -> None:
+def merge_lines(batch: DataFrame, table: str) -> list[str]:
     """Merge a micro-batch of lines into ``table``, which holds the lines of each file's latest delivery, once each.
 
     The table is partitioned by game day, so that a batch rewrites only the days it has files of. However
-    deliveries are spread over landed files and batches, repeated or replayed, the table ends up the same.
+    deliveries are spread over landed files and batches, repeated or replayed, the table ends up the same. Returns those
+    days, values of ``_day``.
     """
     path = F.split("source_file", "/")
     day = F.try_element_at(path, F.lit(-2))
@@ -90,9 +91,15 @@ def merge_lines(batch: DataFrame, table: str) -> None:
     merged = written(current_lines(arrived), "merged-lines")  # it is computed from the partitions it replaces
     (merged.repartition("_day", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_DAY)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(table))
+    return days
 
 
-def merged_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The lines that :func:`merge_lines` keeps at ``path``, of the kind ``table``; none before the first batch."""
-    stored = read_if_stored(spark, path, StructType([*SCHEMAS[table].fields, StructField("_day", StringType())]))
-    return spark.createDataFrame([], SCHEMAS[table]) if stored is None else stored.drop("_day")
+def merged_lines(spark: SparkSession, path: str, table: str, days: list[str] | None = None) -> DataFrame:
+    """The lines that :func:`merge_lines` keeps at ``path``, of the kind ``table``; none before the first batch.
+
+    With ``days``, only those, with their ``_day``.
+    """
+    schema = StructType([*SCHEMAS[table].fields, StructField("_day", StringType())])
+    stored = read_if_stored(spark, path, schema)
+    stored = spark.createDataFrame([], schema) if stored is None else stored
+    return stored.drop("_day") if days is None else stored.where(F.col("_day").isin(days))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 
 from courtstats.operators import games
+from courtstats.operators.shots import pps_by_action
 from courtstats.plans import jobs, streams, upsert
 from courtstats.session import scratch_path
 from courtstats.sources.lines import current_lines, read_line_table
@@ -56,22 +57,34 @@ def test_clean_stream_replaces_redelivered_files(spark, data_root):
 def test_streams_do_not_depend_on_how_deliveries_land(spark, data_root):
     """Every delivery lands in two parts, and the second part once more."""
     tables = f"{data_root}/odd"
-    for table, result, expected in (
-        ("box_lines", stream_jobs.team_games_stream_result, streams.run_stream_team_games),
-        ("play_lines", stream_jobs.plays_stream_result, jobs.run_plays),
-        ("play_lines", stream_jobs.pps_stream_result, jobs.run_pps_by_action),
+    for table, start, result, expected in (
+        ("box_lines", stream_jobs.start_lines_stream, stream_jobs.team_games_stream_result, streams.run_stream_team_games),
+        ("play_lines", stream_jobs.start_lines_stream, stream_jobs.plays_stream_result, jobs.run_plays),
+        ("play_lines", stream_jobs.start_pps_stream, stream_jobs.pps_stream_result, jobs.run_pps_by_action),
     ):
         landing, out = scratch_path(spark, "landing"), scratch_path(spark, "lines")
         lines = read_line_table(spark, tables, table)
         for part, odd in enumerate((0, 1, 1)):
             lines.where(F.col("line_no") % 2 == odd).coalesce(1).write.parquet(f"{landing}/part={part}")
         stream = line_stream(spark, landing, table, max_files_per_trigger=1)
-        stream_jobs.start_lines_stream(stream, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
+        start(stream, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
         assert _same(result(spark, f"{out}/sink"), expected(spark, tables))
-        stored = spark.read.parquet(f"{out}/sink")
+        lines_only = start == stream_jobs.start_lines_stream
+        stored = spark.read.parquet(f"{out}/sink" if lines_only else f"{out}/sink/lines")
         assert stored.count() == current_lines(lines).count()
 
 
+def test_pps_report_is_right_after_every_trigger(spark, data_root):
+    lines = read_line_table(spark, f"{data_root}/odd", "play_lines")
+    landing, out = scratch_path(spark, "landing"), scratch_path(spark, "pps")
+    cuts = lines.agg(F.percentile_approx(F.unix_micros("arrived_at"), [0.4, 0.8])).first()[0]
+    for low, high in zip([0, *cuts], [*cuts, 2 ** 62]):
+        arrived = F.unix_micros("arrived_at")
+        lines.where((arrived > low) & (arrived <= high)).write.mode("append").parquet(f"{landing}/part={high}")
+        stream_jobs.start_pps_stream(line_stream(spark, landing, "play_lines"), f"{out}/sink", f"{out}/checkpoint").awaitTermination()
+        assert _same(stream_jobs.pps_stream_result(spark, f"{out}/sink"), pps_by_action(games.plays(lines.where(arrived <= high))))
+
+
 def test_late_files_are_emitted_once(spark, data_root):
     lines = read_line_table(spark, f"{data_root}/odd", "play_lines")
     landing, out = scratch_path(spark, "landing"), scratch_path(spark, "late")
