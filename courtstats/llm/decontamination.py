@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtstats.session import written
+
 K1, B = 1.2, 0.75
 BLOCKS = 64  # the items are cut into so many blocks at most
 ITEMS_AT_ONCE = 20_000  # items in one index; more are searched in further passes over the documents
@@ -30,24 +33,33 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(NOT_IN_WORDS).split()
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What weights depend on, counted over all items: how many hold each word, and how many words they have."""
+
+    items: int
+    mean_words: float
+    longest: int
+    frequency: dict[bytes, int]
+
+
 class ItemIndex:
     """An inverted index of benchmark items with normalised BM25 weights, cut into blocks of items.
 
-    ``block_most[word, block]`` is the word's highest weight in a block.
+    ``block_most[word, block]`` is the word's highest weight in a block. ``known`` covers all items, also those of
+    other indexes, so an item scores the same in whichever index it is.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], known: Statistics):
         self.ids = [item_id for item_id, _ in items]
         words = [words_of(text) for _, text in items]
         self.parts = [question_and_answer(text) for _, text in items]
-        self.longest = max(map(len, words), default=0)
-        frequency = Counter(w for item in words for w in set(item))
+        self.longest, frequency, mean = known.longest, known.frequency, max(1.0, known.mean_words)
         self.number = {w: k for k, w in enumerate(frequency)}
         self.block_most = np.zeros((len(frequency), min(BLOCKS, max(1, len(words)))))
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
-        mean = max(1.0, sum(map(len, words)) / max(1, len(words)))
         for item, of_item in enumerate(words):
-            weights = {w: math.log(1 + (len(words) - frequency[w] + 0.5) / (frequency[w] + 0.5))
+            weights = {w: math.log(1 + (known.items - frequency[w] + 0.5) / (frequency[w] + 0.5))
                        * n * (K1 + 1) / (n + K1 * (1 - B + B * len(of_item) / mean)) for w, n in Counter(of_item).items()}
             whole, block = sum(weights.values()), item * self.block_most.shape[1] // len(words)
             for w, weight in weights.items():
@@ -140,22 +152,38 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float =
     the item's own BM25 score that the best passage reaches (at least ``threshold``); ``overlap`` the least
     part of the question's and the answer's word runs that stand there (at least ``overlap``). Null and
     empty texts match nothing. Repeated rows of ``docs`` are found each, those of ``benchmark`` too; other
-    columns are ignored. Items are searched ``ITEMS_AT_ONCE`` at a time, which bounds what tasks hold.
+    columns are ignored. Items are searched ``ITEMS_AT_ONCE`` at a time, which bounds what tasks hold; word
+    frequencies and lengths are counted over all items first, so results don't depend on how many passes there are.
     """
     items = benchmark.select("item_id", "text").where(F.length(F.trim("text")) > 0)
-    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    n_items = items.count()
+    passes = max(1, -(-n_items // ITEMS_AT_ONCE))
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    words = written(items.select(number.cast("int").alias("pass"), "text").mapInArrow(
+        _item_words, "pass int, words array<binary>"), "item-words")
+    mean, longest = words.agg(F.coalesce(F.avg(F.size("words")), F.lit(0.0)), F.coalesce(F.max(F.size("words")), F.lit(0))).first()
+    each = words.select("pass", F.explode(F.array_distinct("words")).alias("word"))
+    frequency = written(each.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("pass").alias("passes")), "item-word-counts")
     docs, found = docs.select("doc_id", "text").where(F.length("text") > 0), None
-    for number in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        part = docs.mapInArrow(_searcher([tuple(r) for r in some], threshold, overlap),
+    for k in range(passes):
+        some = items.where(number == k).collect()
+        of_some = frequency.where(F.array_contains("passes", k)).select("word", "n").collect()  # words of these items
+        known = Statistics(n_items, mean, longest, {bytes(word): n for word, n in of_some})
+        part = docs.mapInArrow(_searcher([tuple(r) for r in some], known, threshold, overlap),
                                "doc_id long, item_id long, score double, overlap double")
         found = part if found is None else found.unionAll(part)
     return found
 
 
-def _searcher(items: list[tuple[int, str]], threshold: float, overlap: float):
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [words_of(text) for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.binary()))], names=["pass", "words"])
+
+
+def _searcher(items: list[tuple[int, str]], known: Statistics, threshold: float, overlap: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items)
+        index = ItemIndex(items, known)
         for batch in batches:
             rows = [(doc_id.as_py(), index.ids[item], score, shared)
                     for doc_id, text in zip(batch.column(0), batch.column(1))

@@ -14,7 +14,7 @@ import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +30,19 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: A letter and at least three more, each after one sign.
 DOTTED = re.compile(r"[^\W\d_](?:[.*_-][^\W\d_]){3,}").fullmatch
-SPACED_LETTERS = 4  # so many single letters in a row are a word written with spaces
+SPACED_LETTERS = 3  # so many single letters in a row may be a word written with spaces
 #: Letters and look-alikes, with at least two letters and one look-alike; or any letter three times in a row.
 SIGNED = re.compile(r"(?=.*[0134578@$!|+9])(?=(?:.*?[^\W\d_]){2})(?:[^\W_]|[@$!|+])+").fullmatch
 REPEATED = re.compile(r"([^\W\d_])\1\1").search
 EDGES = ".,;:?\"'()[]{}<>*_-%&#!“”‘’«»"
 OPENING = EDGES.replace("!", "")  # a word may begin with ! for i
 STRETCHED = re.compile(r"(.)\1{3,}")
-LONGEST_WORD = 20  # longer strings, with no character more than three times in a row, are no disguised words
+LONGEST_WORD = 50  # no language here has longer ones, once stretched letters are cut to three
+LONGEST_SPACED = 20  # letters of a word that is written with spaces
 LETTERS = 28  # a to z, any other letter, anything else
 SUBSTITUTED = math.log(0.1)  # how likely a writer is to replace or repeat a letter
 PREFIXES = (4, 5, 6)
+WORDS_AT_ONCE = 20_000  # words of a text that are read together
 SIGNS = 3  # the most telling words of a text that are weighed
 TRAINING_ROWS = 40_000  # most labelled documents that a model is fitted on, picked by a hash of their ids
 
@@ -111,9 +113,11 @@ def spaced_words(words: list[str]) -> Iterator[str]:
             letters = [w for word in before if len(w := word.lstrip(OPENING)) == 1]
             letters += [words[k] for k in places] + [w for word in after if len(w := word.rstrip(EDGES)) == 1]
             joined = STRETCHED.sub(r"\1\1\1", "".join(letters))
+            so_far = list(accumulate(map(str.isalpha, joined), initial=0))
             for start in range(len(joined)):
-                for end in range(start + SPACED_LETTERS, min(start + LONGEST_WORD, len(joined)) + 1):
-                    yield joined[start:end]
+                for end in range(start + SPACED_LETTERS, min(start + LONGEST_SPACED, len(joined)) + 1):
+                    if so_far[end] - so_far[start] > 1:  # signs alone are no word
+                        yield joined[start:end]
 
 
 class Reader:
@@ -124,10 +128,10 @@ class Reader:
         self.look_up = Remembered(lambda words: [value(self._read(word)) for word in words]).look_up
 
     def words(self, text: str) -> set[object]:
-        words = text.lower().split()
-        met = set(words)
-        met.update(spaced_words(words))
-        return set(self.look_up(list(met)))
+        words, found = text.lower().split(), set()
+        for some in batched(chain(set(words), spaced_words(words)), WORDS_AT_ONCE):
+            found.update(self.look_up(list(set(some))))
+        return found
 
     def _read(self, word: str) -> str:
         closing = EDGES + "$|+@" if word[-2:-1] == word[-1:] else EDGES  # doubled signs are decoration

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtstats.llm import hard_negatives, jobs, personal_data, whitening
+from courtstats.llm import decontamination, hard_negatives, jobs, personal_data, toxicity, whitening
 from courtstats.llm.vectors import on_grid
 
 VECTORS = "vec_id long, embedding array<float>, label int, x string"
@@ -174,3 +174,23 @@ def test_odd_documents_and_query_columns(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.n_email, r.n_ip, r.spans) for r in got) == [
         (0, 1, 0, "email:2:30"), (1, 0, 0, ""), (1, 0, 0, ""), (3, 1, 1, "email:0:28,ip:29:36"), (3, 1, 1, "email:0:28,ip:29:36")]
     assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_benchmark_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    rng = random.Random(3)
+    some = lambda n: " ".join(rng.choice(["red", "tree", "runs", "over", "seven", "quiet", "hills", "and", "the", "by"]) + str(
+        rng.randrange(9)) for _ in range(n))
+    items = [(k, some(rng.randrange(8, 30))) for k in range(40)] + [(3, "the1 the2"), (50, None), (51, " ")]
+    docs = [(k, f"{some(50)} {items[k][1]} {some(20)}") for k in range(0, 40, 3)]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    find = lambda: sorted((r.doc_id, r.item_id, round(r.score, 9), r.overlap)
+                          for r in decontamination.find_contaminated(docs, items).collect())
+    at_once = find()
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 7)
+    assert find() == at_once and {(d, i) for d, i, *_ in at_once} >= {(k, k) for k in range(0, 40, 3)}
+
+
+def test_words_written_with_spaces_or_signs_are_read():
+    reader = toxicity.Reader(np.zeros(toxicity.LETTERS ** 3))  # invented words
+    assert {"bad", "grumblefrump"} <= reader.words("so b a d, gruuuuumblefrump")
+    assert len(reader.words("1 2 3 4 5 " * 20_000)) < 20
