@@ -68,11 +68,11 @@ class ByteBpe:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(ranks))
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(
             r"\S", r"\P{White_Space}")).findall
-        self.look_up = Remembered(self.encode_parts).look_up
+        self.known = Remembered(self.encode_parts)
 
     def encode(self, text: str) -> bytes:
         first, *rest = SAFE_CUT.split(text)
-        return b"".join(self.look_up([first, *(" " + part for part in rest)]))
+        return b"".join(self.known.look_up([first, *(" " + part for part in rest)]))
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         matches = [self.split(part) for part in parts]
@@ -102,6 +102,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
         bpe = byte_bpe(rank_file)
         for batch in texts:
             yield pa.array([bpe.encode(text.as_py()) for text in batch], pa.binary())
+        bpe.known.forget()  # the worker may wait or do other work from here on
 
     return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
 

@@ -18,8 +18,6 @@ from itertools import accumulate, batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,6 +173,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxici
     text's strongest words. Null labels and labels without a document are ignored. With labels of one kind
     only, or none, every text gets the same score: the part of toxic ones.
     """
+    from pyspark.ml.classification import LogisticRegression  # here, so that tasks don't load pandas with it
+    from pyspark.ml.functions import array_to_vector
+
     characters = character_model(docs)
     picked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select(
         "doc_id", "toxic", F.xxhash64("doc_id").alias("_order")).orderBy("_order", "toxic").limit(rows)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-WORDS_KEPT = 200_000  # distinct words a Python worker remembers before it makes room for new ones
+WORDS_KEPT = 100_000  # distinct words a Python worker remembers before it makes room for new ones
 ENCODED_TOGETHER = 50  # words in one call of the library, which costs more than encoding a word
 #: Latin letters, then signs: one pre-token for the letters, and one for the signs if there are any.
 PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+([!-/:-@\[-`{-~]*)").fullmatch
@@ -33,20 +33,23 @@ def pack_ids(ids: list[int]) -> bytes:
 class Remembered:
     """What ``find`` returns for each word, kept for words met lately.
 
-    Frequent words stay: when ``WORDS_KEPT`` new ones have come, those not met since the time before are forgotten.
+    Frequent words stay: when ``kept`` new ones have come, those not met since the time before are forgotten.
     """
 
-    def __init__(self, find: Callable[[list[str]], list[object]]):
-        self.find = find
+    def __init__(self, find: Callable[[list[str]], list[object]], kept: int = WORDS_KEPT):
+        self.find, self.kept = find, kept
         self.lately: dict[str, object] = {}
         self.before: dict[str, object] = {}
 
+    def forget(self) -> None:
+        self.lately, self.before = {}, {}
+
     def look_up(self, words: list[str]) -> list[object]:
         """The value of every one of ``words``; none may be None."""
         values = list(map(self.lately.get, words))
         gaps = [k for k, value in enumerate(values) if value is None]
         if gaps:
-            if len(self.lately) > WORDS_KEPT:
+            if len(self.lately) > self.kept:
                 self.before, self.lately = self.lately, {}
             found = dict.fromkeys([words[k] for k in gaps])
             found = {word: self.before.get(word) for word in found}
@@ -69,7 +72,7 @@ class WordPieces:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
-        self.look_up = Remembered(self.encode).look_up
+        self.look_up = Remembered(self.encode, 2 * WORDS_KEPT).look_up
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Plain words are encoded many at a time and told apart by the pieces that end a pre-token."""
