@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+BATCH_KEY, DEFAULT_BATCH, TEXT_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "4m"
 
 
 def build_session(master: str | None = None, app_name: str = "courtstats",
@@ -70,6 +71,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_text_batches(df: DataFrame) -> None:
+    """Have this session hand rows to Python a few megabytes at a time, unless it has a size of its own.
+
+    By default 10,000 rows go at once. With long texts, that is tens of megabytes in each of several buffers.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_KEY) == DEFAULT_BATCH:
+        conf.set(BATCH_KEY, TEXT_BATCH)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, also set as the context's folder for ``DataFrame.checkpoint``."""
     root = checkpoint_root(spark)
