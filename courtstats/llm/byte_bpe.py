@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtstats.llm.word_pieces import Remembered, pack_ids
+from courtstats.session import limit_text_batches
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,6 +98,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
     empty text has none. Repeated rows give a row each; other columns are ignored.
     """
 
+    limit_text_batches(docs)
     @F.arrow_udf("binary")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = byte_bpe(rank_file)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtstats.session import written
+from courtstats.session import limit_text_batches, written
 
 K1, B = 1.2, 0.75
 BLOCKS = 64  # the items are cut into so many blocks at most
@@ -155,6 +155,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float =
     columns are ignored. Items are searched ``ITEMS_AT_ONCE`` at a time, which bounds what tasks hold; word
     frequencies and lengths are counted over all items first, so results don't depend on how many passes there are.
     """
+    limit_text_batches(docs)
     items = benchmark.select("item_id", "text").where(F.length(F.trim("text")) > 0)
     n_items = items.count()
     passes = max(1, -(-n_items // ITEMS_AT_ONCE))

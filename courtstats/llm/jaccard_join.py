@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from courtstats.functions.graph import connected_components
 from courtstats.llm.license_scan import LOWER, UPPER
-from courtstats.session import written
+from courtstats.session import limit_text_batches, written
 
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 GROUP_SETS = 256  # sets in one block of a large component, and about as many in a group of small ones
@@ -235,6 +235,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     included. Null and empty texts link with nothing. Rows with null ids take part and get the least id of their
     component, null if there is none. Repeated rows give a row each; other columns are ignored.
     """
+    limit_text_batches(docs)
     similarity = Fraction(percent, 100)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64(text)).alias("row_key"), text.alias("text"))

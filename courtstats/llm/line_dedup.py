@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtstats.llm.jaccard_join import BASE, BASE_INVERSE, mixed
-from courtstats.session import written
+from courtstats.session import limit_text_batches, written
 
 GRAM_WORDS = 12
 LINE_END = re.compile(r"(?<=\n)|(?<=\. )")
@@ -77,6 +77,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, keep_columns: bool
     repeat one document as a whole, id and text, stay alike. A null text stays null. Other columns are
     dropped, or kept with ``keep_columns``; ``n_removed`` then replaces a column of that name.
     """
+    limit_text_batches(docs)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtstats.session import written
+from courtstats.session import limit_text_batches, written
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban", "name", "address", "birth")
@@ -223,6 +223,7 @@ SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32
 def read_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, spans`` of every document; spans of the exact patterns have null in ``votes`` and ``features``."""
 
+    limit_text_batches(docs)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtstats.llm.word_pieces import WordPieces, split_words, word_pieces
+from courtstats.session import limit_text_batches
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, token_limit: int = 2048) -> DataFrame:
@@ -24,6 +25,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, token_limit: int = 2048)
     empty table gives an empty result; other columns are ignored.
     """
 
+    limit_text_batches(docs)
     @F.arrow_udf("long")
     def pieces_in(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = word_pieces(tokenizer_json)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtstats.llm.word_pieces import pack_ids, split_words, word_pieces
+from courtstats.session import limit_text_batches
 
 BLOCK_IDS = 65_536
 CHUNK_IDS = 8 * BLOCK_IDS
@@ -42,6 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     rows with equal ids are ordered by text. Other columns are ignored.
     """
 
+    limit_text_batches(docs)
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, file_no = word_pieces(tokenizer_json), TaskContext.get().partitionId()
         end, chunk_no, ids, doc_ids, sizes = pack_ids([end_id]), 0, bytearray(), [], []

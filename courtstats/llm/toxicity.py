@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtstats.llm.word_pieces import WORDS_KEPT, Remembered
+from courtstats.session import limit_text_batches
 
 #: Letters that digits and signs are written for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -176,6 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxici
     from pyspark.ml.classification import LogisticRegression  # here, so that tasks don't load pandas with it
     from pyspark.ml.functions import array_to_vector
 
+    limit_text_batches(docs)
     characters = character_model(docs)
     picked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select(
         "doc_id", "toxic", F.xxhash64("doc_id").alias("_order")).orderBy("_order", "toxic").limit(rows)
