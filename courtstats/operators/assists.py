@@ -127,6 +127,8 @@ def _pagerank(edges: pd.DataFrame, damping: float = 0.85, tol: float = 1e-13, ma
         rank = new
         if done:
             break
+    else:
+        raise RuntimeError(f"no ranks within {max_iter} steps")
     first = edges.iloc[0]
     return pd.DataFrame({"Gender": first["Gender"], "Year": first["Year"], "Team": first["Team"],
                          "Player": names, "rank": rank})

@@ -76,22 +76,15 @@ def _least_squares(pdf: pd.DataFrame) -> pd.DataFrame:
     # Normal equations L r = b of sum (r_a - r_b - margin)^2; L is the game-count Laplacian.
     b = np.bincount(ia, weights=margin, minlength=n) - np.bincount(ib, weights=margin, minlength=n)
     deg = np.bincount(ia, minlength=n) + np.bincount(ib, minlength=n)
-    if n <= 3000:
-        lap = np.zeros((n, n))
-        np.add.at(lap, (ia, ib), -1.0)
-        np.add.at(lap, (ib, ia), -1.0)
-        lap[np.arange(n), np.arange(n)] += deg
-        # Adding the all-ones matrix / n fixes the free constant: the solution sums to 0.
-        rating = np.linalg.solve(lap + np.ones((n, n)) / n, b)
-    else:
-        rating = _conjugate_gradient(ia, ib, deg.astype(float), b)
+    rating = _conjugate_gradient(ia, ib, deg.astype(float), b)
     own = np.bincount(ia, weights=margin, minlength=n) - np.bincount(ib, weights=margin, minlength=n)
     first = pdf.iloc[0]
     return pd.DataFrame({"Gender": first["Gender"], "Year": first["Year"], "Team": names,
                          "games": deg.astype("int64"), "avg_margin": own / deg, "rating": rating})
 
 
-def _conjugate_gradient(ia, ib, deg, b, tol: float = 1e-12, max_iter: int = 100000):
+def _conjugate_gradient(ia, ib, deg, b, tol: float = 1e-11, max_iter: int = 100000):
+    """The solution that sums to 0, of the equations of one connected group."""
     n = len(deg)
 
     def apply(x):
@@ -103,7 +96,7 @@ def _conjugate_gradient(ia, ib, deg, b, tol: float = 1e-12, max_iter: int = 1000
     rs = r @ r
     for _ in range(max_iter):
         if np.sqrt(rs) < tol * max(1.0, np.abs(b).max()):
-            break
+            return x - x.mean()
         ap = apply(p)
         alpha = rs / (p @ ap)
         x += alpha * p
@@ -111,7 +104,7 @@ def _conjugate_gradient(ia, ib, deg, b, tol: float = 1e-12, max_iter: int = 1000
         rs_new = r @ r
         p = r + (rs_new / rs) * p
         rs = rs_new
-    return x - x.mean()
+    raise RuntimeError(f"no ratings within {max_iter} steps")
 
 
 def adjusted_ratings(team_games: DataFrame) -> DataFrame:
