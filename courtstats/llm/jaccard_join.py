@@ -33,7 +33,8 @@ from courtstats.llm.license_scan import LOWER, UPPER
 from courtstats.session import limit_text_batches, written
 
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
-GROUP_SETS = 256  # sets in one block of a large component, and about as many in a group of small ones
+GROUP_SETS = 256, 1024  # least and most sets in a block of a large component, or about in a group of small ones
+GROUPS = 32  # between the two, a table is searched in at least so many groups
 SEGMENT_PARTS = 32  # tasks that may share the holders of one segment
 LIGHT = 2  # segments of so few shingles tie sets in pairs only: a common passage may fill one by chance
 SEGMENTS_FROM = Fraction(9, 10)  # the least similarity for which sets are cut into segments
@@ -333,11 +334,12 @@ def _search_groups(texts: DataFrame, chosen: DataFrame, n_sets: int, shingle_wor
                    similarity: Fraction) -> DataFrame:
     """``a, b``: links found inside each component of ``chosen`` (``node, row_key, component, sets``).
 
-    Small components share a group with others. One of more than GROUP_SETS sets is cut into blocks, and each
+    Small components share a group with others. A larger one is cut into blocks, and each
     pair of blocks is a group, in which only pairs across the two are looked at.
     """
-    large, blocks = F.col("sets") > GROUP_SETS, F.ceil(F.col("sets") / GROUP_SETS).cast("long")
-    buckets = max(1, -(-n_sets // GROUP_SETS))
+    size = min(max(n_sets // GROUPS, GROUP_SETS[0]), GROUP_SETS[1])
+    large, blocks = F.col("sets") > size, F.ceil(F.col("sets") / size).cast("long")
+    buckets = max(1, -(-n_sets // size))
     mine, other = F.col("block"), F.col("other")
     placed = texts.select("row_key", "text").join(chosen, "row_key").select(
         "node", "text", F.when(large, F.col("component")).otherwise(
