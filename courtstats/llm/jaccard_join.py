@@ -39,6 +39,7 @@ SEGMENT_PARTS = 32  # tasks that may share the holders of one segment
 LIGHT = 2  # segments of so few shingles tie sets in pairs only: a common passage may fill one by chance
 SEGMENTS_FROM = Fraction(9, 10)  # the least similarity for which sets are cut into segments
 FREQUENT = 2 ** 17  # shingles whose frequencies are known when the rarest ones of a set are picked
+COUNTED_TOGETHER = 2 ** 22  # shingles, copies included, among which a task counts those that occur again
 SIZE_STEP = 1.5  # sets whose sizes are within this factor are cut into the same number of segments
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -142,13 +143,21 @@ def signatures(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
 def frequent_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many different sets hold, sorted, and how many sets were seen to hold each."""
 
+    def counted(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        met, n = np.unique(np.concatenate([np.empty(0, "u8"), *sets.values()]), return_counts=True)
+        top = np.argsort(-n, kind="stable")[:min(FREQUENT, np.count_nonzero(n > 1))]
+        return pa.RecordBatch.from_arrays([pa.array(met[top].view("i8")), pa.array(n[top])], names=["shingle", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = shingler(shingle_words)
-        for batch in batches:
-            sets = {digest(s): s for s in (make(text.as_py()) for text in batch.column(0))}
-            met, n = np.unique(np.concatenate([np.empty(0, "u8"), *sets.values()]), return_counts=True)
-            top = np.argsort(-n, kind="stable")[:min(FREQUENT, np.count_nonzero(n > 1))]
-            yield pa.RecordBatch.from_arrays([pa.array(met[top].view("i8")), pa.array(n[top])], names=["shingle", "n"])
+        make, sets, size = shingler(shingle_words), {}, 0
+        for text in (text.as_py() for batch in batches for text in batch.column(0)):
+            shingles = make(text)
+            size += len(shingles)
+            sets[digest(shingles)] = shingles
+            if size >= COUNTED_TOGETHER:
+                yield counted(sets)
+                sets, size = {}, 0
+        yield counted(sets)
 
     found = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
         F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
