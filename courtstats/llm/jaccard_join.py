@@ -33,7 +33,7 @@ from courtstats.llm.license_scan import LOWER, UPPER
 from courtstats.session import limit_text_batches, written
 
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
-GROUP_SETS = 256, 1024  # least and most sets in a block of a large component, or about in a group of small ones
+GROUP_SETS = 256, 4096  # least and most sets in a block of a large component, or about in a group of small ones
 GROUPS = 32  # between the two, a table is searched in at least so many groups
 SEGMENT_PARTS = 32  # tasks that may share the holders of one segment
 LIGHT = 2  # segments of so few shingles tie sets in pairs only: a common passage may fill one by chance
