@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtstats.llm.word_pieces import Remembered, pack_ids
+from courtstats.llm.word_pieces import WORDS_KEPT, Remembered, pack_ids
 from courtstats.session import limit_text_batches
 
 #: The split pattern published with the rank files.
@@ -69,7 +69,7 @@ class ByteBpe:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(ranks))
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(
             r"\S", r"\P{White_Space}")).findall
-        self.known = Remembered(self.encode_parts)
+        self.known = Remembered(self.encode_parts, 2 * WORDS_KEPT)
 
     def encode(self, text: str) -> bytes:
         first, *rest = SAFE_CUT.split(text)

@@ -72,7 +72,7 @@ class WordPieces:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
-        self.look_up = Remembered(self.encode, 2 * WORDS_KEPT).look_up
+        self.look_up = Remembered(self.encode, 4 * WORDS_KEPT).look_up
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Plain words are encoded many at a time and told apart by the pieces that end a pre-token."""
