@@ -143,43 +143,49 @@ def player_stints(play_lines: DataFrame) -> DataFrame:
     scored between the stint's first and last line. White space around names doesn't count.
     """
     lines = current_lines(play_lines)
-    running = _in_file_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_team = F.min("Team").over(Window.partitionBy("source_file"))
+    names = F.filter(F.transform(F.split("Lineup", r"\|"), lambda s: F.trim(s)), lambda s: s != "")
     timed = lines.select(
-        "source_file", "line_no", "Team", F.trim("Player").alias("Player"), "Action", "Lineup",
+        "source_file", "line_no", "Team", F.trim("Player").alias("Player"), "Action",
+        F.when(F.size(names) > 0, F.array_distinct(names)).alias("_names"),
         elapsed_seconds(F.col("Period"), F.col("TimeLeft")).alias("t"),
         points_scored(F.col("Action"), F.col("Status")).alias("pts"), first_team.alias("_first_team"),
-    ).select(
-        "*",
-        F.sum("pts").over(running).alias("_all"),
-        F.sum(F.when(F.col("Team") == F.col("_first_team"), F.col("pts")).otherwise(0)).over(running).alias("_first"),
     )
-    names = F.filter(F.transform(F.split("Lineup", r"\|"), lambda s: F.trim(s)), lambda s: s != "")
-    starters = timed.where(F.size(names) > 0).groupBy("source_file", "Team").agg(
-        F.min_by(names, "line_no").alias("_names")).select(
-        "source_file", "Team", F.explode(F.array_distinct("_names")).alias("Player"), F.lit(0).alias("line_no"),
-        F.lit("Enters Game").alias("Action"))
-    subs = timed.where(F.col("Action").isin("Enters Game", "Leaves Game") & F.col("Player").isNotNull()).select(
-        "source_file", "Team", "Player", "line_no", "Action")
+    # The clock and both running scores at a line, at the file's last line, and at tip-off.
+    running = _in_file_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = _in_file_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_first = F.when(F.col("Team") == F.col("_first_team"), F.col("pts")).otherwise(0)
+    timed = timed.withColumn("_at", F.struct("t", F.sum("pts").over(running).alias("all"),
+                                             F.sum(of_first).over(running).alias("first")))
+    timed = timed.withColumn("_last", F.last("_at").over(whole))
+    tip_off = F.struct(F.lit(0).alias("t"), F.lit(0).cast("long").alias("all"), F.lit(0).cast("long").alias("first"))
+
+    # Substitutions, and the players of each team's first known lineup as if they had entered at line 0.
+    of_team = Window.partitionBy("source_file", "Team").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    starts = F.col("_names").isNotNull() & (F.count("_names").over(of_team) == 1)
+    is_sub = F.col("Action").isin("Enters Game", "Leaves Game") & F.col("Player").isNotNull()
+    change = lambda player, line, action, at: F.struct(
+        player.alias("Player"), line.alias("line_no"), action.alias("Action"), at.alias("_at"))
+    starters = F.transform("_names", lambda name: change(name, F.lit(0), F.lit("Enters Game"), tip_off))
+    sub = F.array(change(F.col("Player"), F.col("line_no"), F.col("Action"), F.col("_at")))
+    changes = timed.withColumn("_starts", starts).where(F.col("_starts") | is_sub).select(
+        "source_file", "Team", "_first_team", "_last", F.explode(F.when(~F.col("_starts"), sub).when(
+            is_sub, F.concat(starters, sub)).otherwise(starters)).alias("_change")).select(
+        "source_file", "Team", "_first_team", "_last", "_change.*")
+
     per_player = Window.partitionBy("source_file", "Team", "Player").orderBy("line_no", F.col("Action").desc())
-    stints = starters.unionByName(subs).select(
-        "*", F.lead("line_no").over(per_player).alias("_end_line")).where(F.col("Action") == "Enters Game")
-    files = timed.groupBy("source_file").agg(F.max("line_no").alias("_last_line"), F.first("_first_team").alias("_first_team"))
-    stints = stints.join(files, "source_file").withColumn("_end_line", F.coalesce("_end_line", "_last_line"))
-    at = lambda line, end: timed.select("source_file", F.col("line_no").alias(line), *[
-        F.col(c).alias(f"{end}{c}") for c in ("t", "_all", "_first")])
-    joined = stints.join(at("line_no", "s"), ["source_file", "line_no"], "left").join(
-        at("_end_line", "e"), ["source_file", "_end_line"], "left")
-    from_start = lambda c: F.when(F.col("line_no") == 0, F.lit(0)).otherwise(F.col(f"s{c}"))
-    scored, by_first = F.col("e_all") - from_start("_all"), F.col("e_first") - from_start("_first")
+    stints = changes.withColumn("_end", F.coalesce(F.lead("_at").over(per_player), "_last")).where(
+        F.col("Action") == "Enters Game")
+    scored, by_first = (F.col(f"_end.{c}") - F.col(f"_at.{c}") for c in ("all", "first"))
     margin = F.when(F.col("Team") == F.col("_first_team"), 2 * by_first - scored).otherwise(scored - 2 * by_first)
     numbered = Window.partitionBy("source_file", "Team", "Player").orderBy("line_no")
-    out = joined.select(
+    out = stints.select(
         "source_file", "Team", "Player",
         F.row_number().over(numbered).cast("int").alias("stint_no"),
-        from_start("t").cast("int").alias("start_seconds"),
-        F.col("et").cast("int").alias("end_seconds"),
-        ((F.col("et") - from_start("t")) / 60.0).alias("minutes"),
+        F.col("_at.t").cast("int").alias("start_seconds"),
+        F.col("_end.t").cast("int").alias("end_seconds"),
+        ((F.col("_end.t") - F.col("_at.t")) / 60.0).alias("minutes"),
         margin.cast("long").alias("plus_minus"),
     )
     return _with_copy(out).select(*STINT_COLUMNS)

@@ -119,3 +119,9 @@ def test_stints_from_the_first_known_lineup(spark):
     got = {(r.Team, r.Player): (r.start_seconds, r.end_seconds, r.plus_minus)
            for r in gameflow.player_stints(play_lines(spark, rows)).collect()}
     assert got[("A", "a2")] == (0, 150, -1) and got[("A", "a3")] == (150, 180, 2) and got[("A", "a1")] == (0, 180, 1)
+
+
+def test_stints_send_lines_once_and_join_nothing(spark):
+    rows = [("A", "a1", "made", "Layup", "19:00", "a1 | a2"), ("B", "b1", None, "Enters Game", "18:00", None)]
+    plan = gameflow.player_stints(play_lines(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
