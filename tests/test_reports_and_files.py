@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from courtstats.operators import gameflow, games
+from courtstats.operators import assists, gameflow, games
 from courtstats.plans import jobs, publish
 from courtstats.schemas import PLAY_LINES_SCHEMA, RAW_BOX_COLUMNS, RAW_PLAY_COLUMNS
 from courtstats.sources.sinks import publish_csv, read_csv
@@ -125,3 +125,11 @@ def test_stints_send_lines_once_and_join_nothing(spark):
     rows = [("A", "a1", "made", "Layup", "19:00", "a1 | a2"), ("B", "b1", None, "Enters Game", "18:00", None)]
     plan = gameflow.player_stints(play_lines(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_plays_and_their_assists_are_shuffled_once(spark):
+    rows = [("A", "a1", "made", "Layup", "19:00", None), ("A", "a2", None, "Assist", "19:00", None)]
+    pairs = assists.assist_pairs(games.plays(play_lines(spark, rows)))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the sums of each pair
+    assert [(r.ScoringPlayer, r.AssistingPlayer, r.TotalAssists) for r in pairs.collect()] == [("a1", "a2", 1)]
