@@ -14,6 +14,8 @@ import pytest
 from courtstats.operators import assists, gameflow, games
 from courtstats.plans import jobs, publish
 from courtstats.schemas import PLAY_LINES_SCHEMA, RAW_BOX_COLUMNS, RAW_PLAY_COLUMNS
+from courtstats.session import LINES_CONF
+from courtstats.sources.lines import read_line_table
 from courtstats.sources.sinks import publish_csv, read_csv
 from courtstats.streaming.game_tree import game_tree_lines, start_game_tree_streams
 
@@ -133,3 +135,12 @@ def test_plays_and_their_assists_are_shuffled_once(spark):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the sums of each pair
     assert [(r.ScoringPlayer, r.AssistingPlayer, r.TotalAssists) for r in pairs.collect()] == [("a1", "a2", 1)]
+
+
+def test_large_tables_of_lines_are_handled_in_small_parts(spark, data_root):
+    session, own = spark.newSession(), spark.newSession()
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "48m")
+    for s in (session, own):
+        read_line_table(s, f"{data_root}/sf0.001", "play_lines")
+    sizes = lambda s: [s.conf.get(key) for key in LINES_CONF]
+    assert sizes(session) == ["32m", "16m", "1000"] and sizes(own) == ["32m", "48m", "1000"]
