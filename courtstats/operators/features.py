@@ -57,6 +57,7 @@ def win_features(plays: DataFrame, team_games: DataFrame, season_stats: DataFram
     states = (
         plays.select(*plays_cols).join(labels, copy_key)
         .select(*STATE_COLUMNS, LABEL)
+        .repartition(*RATING_KEY, "Home_Team")  # a game's states stay together, and where their ratings are joined
         .distinct()
     )
     rated = (
