@@ -131,7 +131,7 @@ def test_stints_send_lines_once_and_join_nothing(spark):
 
 def test_plays_and_their_assists_are_shuffled_once(spark):
     rows = [("A", "a1", "made", "Layup", "19:00", None), ("A", "a2", None, "Assist", "19:00", None)]
-    pairs = assists.assist_pairs(games.plays(play_lines(spark, rows)))
+    pairs = assists.assist_pairs(games.plays(play_lines(spark, rows).fillna("01/15/2017", "Date")))
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # the lines, and the sums of each pair
     assert [(r.ScoringPlayer, r.AssistingPlayer, r.TotalAssists) for r in pairs.collect()] == [("a1", "a2", 1)]
