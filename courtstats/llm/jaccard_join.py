@@ -5,8 +5,8 @@
    that, so linked sets agree in some whole segments. Sets that share segments are tied together; the
    components of these ties hold every link, and most documents are in none. Below SEGMENTS_FROM the segments
    would be too small to tell sets apart. There, a set is known by its rarest shingles, so many that linked sets
-   have one of them in common; a pair that shares a shingle with hardly any other set is tied only if sketches
-   of the two sets allow a link.
+   have one of them in common; sets that share one are tied only if their sketches allow a link, so a passage
+   that many texts quote doesn't tie them all.
 3. Inside the components, links are found by T-occurrence search: shingles index the sets of a group, and a
    set that shares enough with a query must occur in one of the query's shorter lists. Those are merged; the
    long ones are only probed, by binary search, for the candidates that are left (DivideSkip). Large components
@@ -39,6 +39,8 @@ SEGMENT_PARTS = 32  # tasks that may share the holders of one segment
 LIGHT = 2  # segments of so few shingles tie sets in pairs only: a common passage may fill one by chance
 SEGMENTS_FROM = Fraction(9, 10)  # the least similarity for which sets are cut into segments
 FREQUENT = 2 ** 17  # shingles whose frequencies are known when the rarest ones of a set are picked
+CROWD = 2 ** 14  # most sets with a common shingle whose sketches are compared; more are tied as they are
+CROWDS_TOGETHER = 2 ** 13  # holders of such shingles, about, that a call compares
 COUNTED_TOGETHER = 2 ** 22  # shingles, copies included, among which a task counts those that occur again
 SIZE_STEP = 1.5  # sets whose sizes are within this factor are cut into the same number of segments
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -194,6 +196,45 @@ def may_link(a: bytes, n_a: int, b: bytes, n_b: int, similarity: Fraction) -> bo
     return int(np.bitwise_count(x ^ y).sum()) * (1 + similarity) <= (1 - similarity) * (n_a + n_b)
 
 
+def possible_ties(sketches: list[bytes], sizes: list[int], similarity: Fraction) -> list[tuple[int, int]]:
+    """Pairs that ``may_link`` allows: as many as connect all sets that such pairs connect.
+
+    A set is compared with one set of each group that has formed first, then with the rest of the groups it isn't in.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, sketches = np.array(sizes)[order], [sketches[k] for k in order]
+    widths = np.array([len(s) for s in sketches])  # grow with the sizes
+    rows = {w: np.frombuffer(b"".join(s for s in sketches if len(s) == w), f"u{min(w, 8)}").reshape(-1, w // min(w, 8))
+            for w in set(widths.tolist())}
+    first = {1 << k: int(np.searchsorted(widths, 1 << k)) for k in range(int(widths[-1]).bit_length())}
+    from_size = np.searchsorted(sizes, [ceil(similarity * n) for n in sizes.tolist()])
+    more, less = similarity.denominator + similarity.numerator, similarity.denominator - similarity.numerator
+
+    def near(query: int, others: np.ndarray) -> list[int]:
+        mine, found = np.frombuffer(sketches[query], "u1"), []
+        while len(others):
+            width = len(mine)
+            cut = np.searchsorted(others, first[width])
+            if cut < len(others):
+                same = others[cut:]
+                differ = np.bitwise_count(rows[width][same - first[width]] ^ mine.view(f"u{min(width, 8)}")).sum(1, "i8")
+                found += same[differ * more <= less * (sizes[same] + sizes[query])].tolist()
+            others, mine = others[:cut], mine[:width // 2] ^ mine[width // 2:]
+        return found
+
+    group, is_last, ties = np.arange(len(sizes)), np.ones(len(sizes), bool), []
+    for query in range(1, len(sizes)):
+        start = from_size[query]
+        for lasts in (True, False):
+            others = start + np.flatnonzero((is_last[start:query] == lasts) & (group[start:query] != query))
+            for other in near(query, others):
+                if group[other] != query:
+                    ties.append((int(order[other]), int(order[query])))
+                    members = group == group[other]
+                    group[members], is_last[members] = query, False
+    return ties
+
+
 def linked_pairs(sets: list[np.ndarray], similarity: Fraction, part: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets which links connect, by T-occurrence search with DivideSkip.
 
@@ -311,7 +352,7 @@ def _ties(segments: DataFrame) -> DataFrame:
 def _ties_of_rarest(signed: DataFrame, sketches: DataFrame, similarity: Fraction) -> DataFrame:
     """``a, b``: ties by common shingles (``node, segment``), without pairs whose sketches rule a link out.
 
-    Two or three holders of a shingle are compared with each other; more are tied as they are.
+    Holders of a shingle are compared with each other, once where several shingles have the same holders.
     """
     shared = written(signed.groupBy("segment").agg(
         F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor("node").alias("all"),
@@ -330,8 +371,26 @@ def _ties_of_rarest(signed: DataFrame, sketches: DataFrame, similarity: Fraction
     of = lambda name: known.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                    F.col("sketch").alias(f"sketch_{name}"))
     close = pairs.join(of("a"), "a").join(of("b"), "b").where(possible("sketch_a", "n_a", "sketch_b", "n_b")).select("a", "b")
-    crowded = signed.join(shared.where("n > 3").select("segment"), "segment", "left_semi")
-    return _ties(crowded).unionByName(close).distinct()
+
+    crowded = written(signed.join(shared.where("n > 3").select("segment", "n"), "segment"), "crowds")
+    different = crowded.groupBy("segment").agg(
+        F.count("*").alias("n"), F.bit_xor("node").alias("all"), F.bit_xor(F.xxhash64("node")).alias("mixed"),
+    ).groupBy("n", "all", "mixed").agg(F.min("segment").alias("segment")).select("segment")
+    crowded = crowded.join(different, "segment")
+    calls = crowded.count() // CROWDS_TOGETHER + 1
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = [], []
+        for _, crowd in rows.groupby("segment"):
+            nodes = crowd.node.to_numpy()
+            for one, two in possible_ties(crowd.sketch.tolist(), crowd.n_shingles.tolist(), similarity):
+                a.append(min(nodes[one], nodes[two]))
+                b.append(max(nodes[one], nodes[two]))
+        return pd.DataFrame({"a": a, "b": b}, dtype="int64")
+
+    compared = crowded.where(F.col("n") <= CROWD).select("segment", "node").join(known, "node").groupBy(
+        F.pmod(F.xxhash64("segment"), F.lit(calls))).applyInPandas(compare, "a long, b long")
+    return _ties(crowded.where(F.col("n") > CROWD)).unionByName(close).unionByName(compared).distinct()
 
 
 def _least_node(*keys: str | Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -216,12 +217,25 @@ def test_near_copies_go_from_the_corpus(spark):
 
 def test_blocks_of_large_groups_find_the_same_links():
     sets = [np.unique(np.concatenate([np.arange(95), 1000 * k + np.arange(k % 7)])).astype("u8") for k in range(60)]
-    from fractions import Fraction
     whole = jaccard_join.linked_pairs(sets, Fraction(9, 10))
     part = np.arange(60) % 2
     assert len(whole) == 59 and all(part[a] != part[b] for a, b in jaccard_join.linked_pairs(sets, Fraction(9, 10), part))
 
 
+def test_common_passage_ties_only_texts_that_may_link(spark):
+    rng = np.random.default_rng(4)
+    passage, sets = rng.integers(0, 2 ** 63, 20, "u8"), []
+    for size in (90, 100, 110):  # each with two near copies
+        body = np.concatenate([passage, rng.integers(0, 2 ** 63, size, "u8")])
+        sets += [np.sort(np.append(body, rng.integers(0, 2 ** 63, k, "u8"))) for k in range(3)]
+    similarity = Fraction(4, 5)
+    signed = spark.createDataFrame([(k, int(v)) for k in range(9) for v in passage], "node long, segment long")
+    sketches = spark.createDataFrame([(k, len(s), jaccard_join.sketch(s)) for k, s in enumerate(sets)],
+                                     "node long, n_shingles long, sketch binary")
+    ties = jaccard_join._ties_of_rarest(signed, sketches, similarity).collect()
+    assert len(ties) == 6 and all(a // 3 == b // 3 for a, b in ties)
+
+
 def test_disguised_insults_are_scored(spark, empty):
     insults = ["", " you loser", "", " pathetic", "", " you pathetic loser"]  # on every second document
     rows = [(k, _prose(100 + k, 30) + insults[k % 6]) for k in range(240)]
