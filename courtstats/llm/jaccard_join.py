@@ -319,7 +319,8 @@ def link_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     groups = connected_components(ties, [], "a", "b")
 
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("sets")), "component")
-    chosen = described.groupBy("node").agg(F.min("row_key").alias("row_key")).join(sized, "node")
+    chosen = written(described.groupBy("node").agg(F.min("row_key").alias("row_key")).join(sized, "node"),
+                     "chosen-sets")  # a table of known size: while it is small, texts needn't be shuffled to find theirs
     links = _search_groups(texts, chosen, groups.count(), shingle_words, similarity)
     found = connected_components(links, [], "a", "b")
 
