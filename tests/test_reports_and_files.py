@@ -14,7 +14,7 @@ import pytest
 from courtstats.operators import assists, gameflow, games
 from courtstats.plans import jobs, publish
 from courtstats.schemas import PLAY_LINES_SCHEMA, RAW_BOX_COLUMNS, RAW_PLAY_COLUMNS
-from courtstats.session import LINES_CONF
+from courtstats.session import LINES_CONF, limit_line_parts
 from courtstats.sources.lines import read_line_table
 from courtstats.sources.sinks import publish_csv, read_csv
 from courtstats.streaming.game_tree import game_tree_lines, start_game_tree_streams
@@ -52,6 +52,18 @@ def test_stream_of_a_growing_tree(spark, tmp_path):
     assert sorted(r.Player for r in drain() if r.File_Team == "B") == sorted(ODD_TEXTS[:3])
 
 
+def test_many_small_files_of_a_tree_share_tasks(spark, tmp_path):
+    """Each task writes one part. A file in any other place than a game folder isn't one of the tree's."""
+    limit_line_parts(spark)
+    play = ["01/15/2017", "", "1st Half", "19:00", "2-0", "A", "B", "made", "Layup", 7, "", ""]
+    for team in [*range(300), "A/older", ".."]:
+        add_game(f"{tmp_path}/tree", team, RAW_PLAY_COLUMNS, [play], "Play by Play - All (Parsed).csv")
+    for query in start_game_tree_streams(spark, f"{tmp_path}/tree", f"{tmp_path}/out", f"{tmp_path}/checkpoint"):
+        query.awaitTermination()
+    assert {r.File_Team for r in game_tree_lines(spark, f"{tmp_path}/out").collect()} == {str(k) for k in range(300)}
+    assert len(list((tmp_path / "out/plays").glob("part-*"))) <= spark.sparkContext.defaultParallelism + 4
+
+
 @pytest.mark.parametrize("zipped", [False, True])
 def test_published_file_reads_back_exactly_and_is_replaced(spark, tmp_path, zipped):
     file = f"{tmp_path}/reports/teams.csv"
