@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from courtstats.session import written
 from courtstats.sources.lines import SCHEMAS, current_lines, read_if_stored
 
 
@@ -80,6 +79,9 @@ def merge_lines(batch: DataFrame, table: str) -> list[str]:
     The table is partitioned by game day, so that a batch rewrites only the days it has files of. However
     deliveries are spread over landed files and batches, repeated or replayed, the table ends up the same. Returns those
     days, values of ``_day``.
+
+    Lines are shuffled and written once. Spark stages the new partitions beside the old ones, which it reads meanwhile,
+    and swaps them when all are complete.
     """
     path = F.split("source_file", "/")
     day = F.try_element_at(path, F.lit(-2))
@@ -88,9 +90,10 @@ def merge_lines(batch: DataFrame, table: str) -> list[str]:
     stored = read_if_stored(batch.sparkSession, table, arrived.schema)
     if stored is not None:
         arrived = stored.where(F.col("_day").isin(days)).unionByName(arrived)
-    merged = written(current_lines(arrived), "merged-lines")  # it is computed from the partitions it replaces
-    (merged.repartition("_day", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_DAY)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(table))
+    place = ["_day", "_part"]
+    placed = arrived.withColumn("_part", F.pmod(F.xxhash64("source_file"), F.lit(FILES_PER_DAY))).repartition(*place)
+    current_lines(placed, place).drop("_part").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(table)
     return days
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pyspark.sql.functions as F
 
 from courtstats.operators import games
 from courtstats.operators.shots import pps_by_action
 from courtstats.plans import jobs, streams, upsert
-from courtstats.session import scratch_path
+from courtstats.session import checkpoint_root, scratch_path
 from courtstats.sources.lines import current_lines, read_line_table
 from courtstats.streaming import jobs as stream_jobs
-from courtstats.streaming.sources import line_stream
+from courtstats.streaming.sources import line_stream, merge_lines, merged_lines
 from compare import as_multiset
 
 
@@ -54,6 +56,18 @@ def test_clean_stream_replaces_redelivered_files(spark, data_root):
     assert _same(stream_jobs.plays_stream_result(spark, f"{out}/sink"), games.plays(lines))
 
 
+def test_merged_lines_are_written_once(spark, data_root, tmp_path):
+    """A batch replaces the days that it reads without a copy of them elsewhere."""
+    lines = read_line_table(spark, f"{data_root}/odd", "play_lines")
+    cut = lines.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.7)).first()[0]
+    shared = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    for batch in (lines.where(F.unix_micros("arrived_at") <= cut), lines.where(F.unix_micros("arrived_at") > cut)):
+        merge_lines(batch, f"{tmp_path}/lines")
+    assert set(os.listdir(shared)) == before
+    assert _same(merged_lines(spark, f"{tmp_path}/lines", "play_lines"), current_lines(lines))
+
+
 def test_streams_do_not_depend_on_how_deliveries_land(spark, data_root):
     """Every delivery lands in two parts, and the second part once more."""
     tables = f"{data_root}/odd"
