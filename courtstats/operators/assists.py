@@ -4,7 +4,8 @@ A match pairs a shot row (two jumpers, layup or dunk, any Status) with every ``A
 same Date, Seconds_Left, Division, Gender, Team and File_Team. Matching is many-to-many, so a miss
 in the same second is credited too. A match key holds one team's plays at one clock second, so
 a window over it is small: it carries the key's assists onto its shots in the same pass that
-reads the plays, with no self-join of the plays table.
+reads the plays, with no self-join of the plays table. Plays are shuffled by school: those of a game stay
+together, which packs them far smaller than rows spread by match key. Plays that are placed so aren't shuffled again.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtstats.operators.games import SCHOOL
 from courtstats.session import share_package_path
 from courtstats.schemas import ASSIST, ASSISTABLE_ACTIONS, FIELD_GOAL_ACTIONS, MADE, MISSED
 
@@ -40,6 +42,7 @@ def assists_by_action(plays: DataFrame) -> DataFrame:
     assists onto every row, and a single aggregate per action sums made, missed and matches.
     """
     per_key = Window.partitionBy(*MATCH_KEY)
+    plays = plays.repartition(*SCHOOL)
     assists_here = F.count_if(F.col("Action") == ASSIST).over(per_key)
     credited = F.when(F.col("Action").isin(*ASSISTABLE_ACTIONS) & _key_present(), assists_here).otherwise(0)
     counts = plays.select("Action", "Status", credited.alias("_matches")).groupBy("Action").agg(
@@ -69,6 +72,7 @@ def assist_pairs(plays: DataFrame) -> DataFrame:
     onto the key's shot rows; each shot then yields one row per assist row of its key.
     """
     per_key = Window.partitionBy(*MATCH_KEY)
+    plays = plays.repartition(*SCHOOL)
     passers = F.collect_list(F.when(F.col("Action") == ASSIST, F.struct(F.col("Player").alias("p")))).over(per_key)
     shots = plays.select("Gender", "Division", "Year", "Team", "Action", "Player",
                          _key_present().alias("_keyed"), passers.alias("_passers"))

@@ -149,6 +149,16 @@ def test_plays_and_their_assists_are_shuffled_once(spark):
     assert [(r.ScoringPlayer, r.AssistingPlayer, r.TotalAssists) for r in pairs.collect()] == [("a1", "a2", 1)]
 
 
+def test_stored_plays_are_shuffled_by_school_for_assist_reports(spark, tmp_path):
+    rows = [("A", "a1", "made", "Layup", "19:00", None), ("A", "a2", None, "Assist", "19:00", None)]
+    games.plays(play_lines(spark, rows).fillna("01/15/2017", "Date")).write.parquet(f"{tmp_path}/plays")
+    stored = spark.read.parquet(f"{tmp_path}/plays")
+    for report, exchanges in ((assists.assist_pairs(stored), 2), (assists.assists_by_action(stored), 2)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == exchanges and "Exchange hashpartitioning(Date" not in plan
+        assert [r.TotalAssists for r in report.collect()] == [1]
+
+
 def test_large_tables_of_lines_are_handled_in_small_parts(spark, data_root):
     session, own = spark.newSession(), spark.newSession()
     own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "48m")
