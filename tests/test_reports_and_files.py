@@ -165,4 +165,4 @@ def test_large_tables_of_lines_are_handled_in_small_parts(spark, data_root):
     for s in (session, own):
         read_line_table(s, f"{data_root}/sf0.001", "play_lines")
     sizes = lambda s: [s.conf.get(key) for key in LINES_CONF]
-    assert sizes(session) == ["32m", "16m", "1000"] and sizes(own) == ["32m", "48m", "1000"]
+    assert sizes(session) == ["8m", "16m", "1000"] and sizes(own) == ["8m", "48m", "1000"]
